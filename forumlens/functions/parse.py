@@ -28,24 +28,24 @@ def _when_matches(text: Column, pattern: str, value: Column) -> Column:
 
 def int64_or_null(text: Column) -> Column:
     """A base-10 integer within 64 bits, or null."""
-    return _when_matches(text, INTEGER_TEXT, F.try_cast(text, "bigint"))
+    return _when_matches(text, INTEGER_TEXT, text.try_cast("bigint"))
 
 
 def int32_or_null(text: Column) -> Column:
     """A base-10 integer within 32 bits, or null."""
-    return _when_matches(text, INTEGER_TEXT, F.try_cast(text, "int"))
+    return _when_matches(text, INTEGER_TEXT, text.try_cast("int"))
 
 
 def plain_id_or_null(text: Column) -> Column:
     """The integer whose plain decimal form is ``text`` (no sign, spaces or
     leading zeros), or null."""
-    return _when_matches(text, PLAIN_DECIMAL, F.try_cast(text, "bigint"))
+    return _when_matches(text, PLAIN_DECIMAL, text.try_cast("bigint"))
 
 
 def finite_double_or_null(text: Column) -> Column:
     """A finite decimal number, or null. NaN, Infinity, empty text and comma
     decimals are rejected by the pattern before the cast."""
-    value = F.try_cast(text, "double")
+    value = text.try_cast("double")
     return F.when(
         text.rlike(DECIMAL_TEXT) & ~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))),
         value,
@@ -55,13 +55,13 @@ def finite_double_or_null(text: Column) -> Column:
 def iso_millis_or_null(text: Column) -> Column:
     """A ``yyyy-MM-ddTHH:mm:ss.SSS`` wall-clock time as timestamp_ntz, or null."""
     return _when_matches(
-        text, ISO_MILLIS, F.try_cast(F.regexp_replace(text, "T", " "), "timestamp_ntz")
+        text, ISO_MILLIS, F.regexp_replace(text, "T", " ").try_cast("timestamp_ntz")
     )
 
 
 def iso_date_or_null(text: Column) -> Column:
     """A valid ``yyyy-MM-dd`` date, or null."""
-    return _when_matches(text, ISO_DATE, F.try_cast(text, "date"))
+    return _when_matches(text, ISO_DATE, text.try_cast("date"))
 
 
 def drop_one_trailing_cr(text: Column) -> Column:
