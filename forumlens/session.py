@@ -14,10 +14,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     and result tables there, so that a lost executor or a restarted job finds
     them again. The setting belongs to the cluster; it is read, never invented.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        path = jdir.get() if jdir.isDefined() else None
+    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+    path = jdir.get() if jdir.isDefined() else spark.sparkContext.getConf().get("spark.checkpoint.dir")
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder that every "

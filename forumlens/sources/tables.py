@@ -26,7 +26,7 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath, jvm
 
 
-def _committed_children(spark: SparkSession, path: str, prefix: str) -> list[str]:
+def committed_children(spark: SparkSession, path: str, prefix: str) -> list[str]:
     fs, jpath, jvm = _fs(spark, path)
     if not fs.exists(jpath):
         return []
@@ -47,7 +47,7 @@ def is_committed(spark: SparkSession, path: str) -> bool:
 
 def latest_version(spark: SparkSession, table: str) -> str | None:
     """Path of the newest published version of ``table``, or None."""
-    versions = _committed_children(spark, table, VERSION_PREFIX)
+    versions = committed_children(spark, table, VERSION_PREFIX)
     return f"{table.rstrip('/')}/{versions[-1]}" if versions else None
 
 
@@ -64,7 +64,7 @@ def write_version(df: DataFrame, table: str, key: str) -> str:
     """Publish ``df`` as the next version of ``table``, range-partitioned and
     sorted by ``key`` so the files hold the table in key order."""
     spark = df.sparkSession
-    versions = _committed_children(spark, table, VERSION_PREFIX)
+    versions = committed_children(spark, table, VERSION_PREFIX)
     number = int(versions[-1][len(VERSION_PREFIX):]) + 1 if versions else 1
     path = f"{table.rstrip('/')}/{VERSION_PREFIX}{number:08d}"
     df.repartitionByRange(key).sortWithinPartitions(key).write.mode("overwrite").parquet(path)
@@ -96,7 +96,7 @@ def append_batch(df: DataFrame, table: str, batch_id: str) -> bool:
 
 def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
     """All committed batches of an append-only table (empty if none)."""
-    batches = _committed_children(spark, table, BATCH_PREFIX)
+    batches = committed_children(spark, table, BATCH_PREFIX)
     if not batches:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*[f"{table.rstrip('/')}/{b}" for b in batches])
