@@ -245,3 +245,13 @@ WITH p AS ({_VOTE_LINES_PARSED_SQL}),
 SELECT vote_id, post_id, vote_type_id, user_id, creation_time FROM first
 WHERE vote_id NOT IN (SELECT vote_id FROM votes)
 """
+
+FAVORITE_POSTS_STREAM_SQL = """
+SELECT post_id, count(*) AS n FROM votes WHERE vote_type_id = 5 GROUP BY post_id HAVING count(*) > 5
+"""
+
+HOURLY_VOTE_COUNTS_SQL = """
+SELECT date_trunc('hour', creation_time) AS window_start, vote_type_id, count(*) AS n,
+       count(*) FILTER (WHERE loaded_at >= date_trunc('hour', creation_time) + INTERVAL 3 HOUR) AS n_late
+FROM votes GROUP BY 1, 2
+"""

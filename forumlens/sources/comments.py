@@ -66,14 +66,14 @@ def quarantine_comment_lines(lines: DataFrame) -> DataFrame:
 
 
 def latest_comments(lines: DataFrame) -> DataFrame:
-    """One decoded comment per valid Id, from its line with the greatest line_no.
+    """One decoded comment per valid Id (with its line_no), from its line with the greatest line_no.
 
     ``max(struct(line_no, ...))`` is a partial aggregate: a re-exported Id
     costs one candidate per map task in the shuffle.
     """
     valid = parse_comment_lines(lines).where(F.col("reason").isNull())
     best = valid.groupBy("Id").agg(F.max(F.struct("line_no", *COMMENT_ATTRIBUTES[1:])).alias("c"))
-    return best.select("Id", *[F.col(f"c.{a}").alias(a) for a in COMMENT_ATTRIBUTES[1:]])
+    return best.select("Id", *[F.col(f"c.{a}").alias(a) for a in ["line_no", *COMMENT_ATTRIBUTES[1:]]])
 
 
 def nest_families(comments: DataFrame) -> DataFrame:

@@ -100,3 +100,25 @@ def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
     if not batches:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*[f"{table.rstrip('/')}/{b}" for b in batches])
+
+
+def version_path(table: str, number: int) -> str:
+    return f"{table.rstrip('/')}/{VERSION_PREFIX}{number:08d}"
+
+
+def read_version_at_most(spark: SparkSession, table: str, number: int, schema: str) -> DataFrame | None:
+    """The newest published version of ``table`` numbered ``number`` or lower."""
+    versions = [v for v in committed_children(spark, table, VERSION_PREFIX) if int(v[len(VERSION_PREFIX):]) <= number]
+    if not versions:
+        return None
+    return spark.read.schema(schema).parquet(f"{table.rstrip('/')}/{versions[-1]}")
+
+
+def write_version_at(df: DataFrame, table: str, number: int, key: str) -> bool:
+    """Publish ``df`` as version ``number`` of ``table`` unless that version is
+    already committed (a replayed micro-batch writes nothing twice)."""
+    path = version_path(table, number)
+    if is_committed(df.sparkSession, path):
+        return False
+    df.repartitionByRange(key).sortWithinPartitions(key).write.mode("overwrite").parquet(path)
+    return True
