@@ -17,8 +17,9 @@ from forumlens.streaming import jobs
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of table ``name`` (``<data_dir>/<name>*.parquet``)."""
-    schema = read_table(spark, data_dir, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    pattern = f"{name}*.parquet"
+    schema = spark.read.option("pathGlobFilter", pattern).parquet(data_dir).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(data_dir)
@@ -28,39 +29,39 @@ def _run(query) -> None:
     query.awaitTermination()
 
 
-def word_length_stream(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+def word_length_stream(spark: SparkSession, data_dir: str, run_id: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     work = run_folder(spark, "word_length_stream", run_id)
-    _run(jobs.start_word_length_stream(table_stream(spark, data_dir, "corpus_lines"), work))
+    _run(jobs.start_word_length_stream(table_stream(spark, data_dir, "corpus_lines", max_files_per_trigger), work))
     return jobs.word_length_stream_result(spark, work)
 
 
-def favorite_posts_stream(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+def favorite_posts_stream(spark: SparkSession, data_dir: str, run_id: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     work = run_folder(spark, "favorite_posts_stream", run_id)
-    _run(jobs.start_favorite_posts_stream(table_stream(spark, data_dir, "votes"), work))
+    _run(jobs.start_favorite_posts_stream(table_stream(spark, data_dir, "votes", max_files_per_trigger), work))
     return jobs.favorite_posts_stream_result(spark, work)
 
 
-def hourly_vote_counts_stream(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+def hourly_vote_counts_stream(spark: SparkSession, data_dir: str, run_id: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     work = run_folder(spark, "hourly_vote_counts_stream", run_id)
-    _run(jobs.start_hourly_vote_counts_stream(table_stream(spark, data_dir, "votes"), work))
+    _run(jobs.start_hourly_vote_counts_stream(table_stream(spark, data_dir, "votes", max_files_per_trigger), work))
     return jobs.hourly_vote_counts_stream_result(spark, work)
 
 
-def comment_user_counts_stream(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+def comment_user_counts_stream(spark: SparkSession, data_dir: str, run_id: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     work = run_folder(spark, "comment_user_counts_stream", run_id)
-    _run(jobs.start_comment_user_counts_stream(table_stream(spark, data_dir, "comment_dump"), work))
+    _run(jobs.start_comment_user_counts_stream(table_stream(spark, data_dir, "comment_dump", max_files_per_trigger), work))
     return jobs.comment_user_counts_stream_result(spark, work)
 
 
-def load_comments_stream(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+def load_comments_stream(spark: SparkSession, data_dir: str, run_id: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     work = run_folder(spark, "load_comments_stream", run_id)
     initial = read_table(spark, data_dir, "comment_store")
-    _run(jobs.start_load_comments_stream(table_stream(spark, data_dir, "comment_dump"), initial, work))
+    _run(jobs.start_load_comments_stream(table_stream(spark, data_dir, "comment_dump", max_files_per_trigger), initial, work))
     return jobs.load_comments_stream_result(spark, work)
 
 
-def vote_lines_stream_ingest(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+def vote_lines_stream_ingest(spark: SparkSession, data_dir: str, run_id: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     work = run_folder(spark, "vote_lines_stream_ingest", run_id)
     known = read_table(spark, data_dir, "votes")
-    _run(jobs.start_vote_lines_stream_ingest(table_stream(spark, data_dir, "vote_lines"), known, work))
+    _run(jobs.start_vote_lines_stream_ingest(table_stream(spark, data_dir, "vote_lines", max_files_per_trigger), known, work))
     return jobs.vote_lines_stream_ingest_result(spark, work)
