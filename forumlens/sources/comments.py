@@ -71,9 +71,16 @@ def latest_comments(lines: DataFrame) -> DataFrame:
     ``max(struct(line_no, ...))`` is a partial aggregate: a re-exported Id
     costs one candidate per map task in the shuffle.
     """
-    valid = parse_comment_lines(lines).where(F.col("reason").isNull())
-    best = valid.groupBy("Id").agg(F.max(F.struct("line_no", *COMMENT_ATTRIBUTES[1:])).alias("c"))
-    return best.select("Id", *[F.col(f"c.{a}").alias(a) for a in ["line_no", *COMMENT_ATTRIBUTES[1:]]])
+    parsed = parse_comment_lines(lines)
+    valid = F.col("reason").isNull()
+    # Validity is folded into the aggregate instead of a filter: a filter would be
+    # pushed below the parsing projection and parse every line a second time.
+    best = parsed.groupBy(F.when(valid, F.col("Id")).alias("Id")).agg(
+        F.max(F.when(valid, F.struct("line_no", *COMMENT_ATTRIBUTES[1:]))).alias("c")
+    )
+    return best.where(F.col("c").isNotNull()).select(
+        "Id", *[F.col(f"c.{a}").alias(a) for a in ["line_no", *COMMENT_ATTRIBUTES[1:]]]
+    )
 
 
 def nest_families(comments: DataFrame) -> DataFrame:
