@@ -24,20 +24,28 @@ def load_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_load_comments(
-    spark: SparkSession, data_dir: str, table: str, quarantine_table: str, batch_id: str = "comment_dump"
+    spark: SparkSession, data_dir: str, table: str, quarantine_table: str, batch_id: str = "comment_dump",
+    on_error: str = "skip",
 ) -> str:
     """Load ``comment_dump`` into the versioned comment ``table``.
 
     A table without versions starts from ``comment_store``. Invalid lines go
     to ``quarantine_table`` with their line_no and reason. The new version is
     written sorted by row_key and published only when complete; loading the
-    same export again publishes an identical version.
+    same export again publishes an identical version. With
+    ``on_error="fail"`` an export holding any invalid line is rejected before
+    anything is written.
     """
     lines = _dump(spark, data_dir)
     current = tables.read_table(spark, table, dump.STORE_SCHEMA)
     if current is None:
         current = read_table(spark, data_dir, "comment_store")
-    tables.append_batch(dump.quarantine_comment_lines(lines), quarantine_table, batch_id)
+    bad = dump.quarantine_comment_lines(lines)
+    if on_error == "fail":
+        first = bad.orderBy("line_no").limit(1).collect()
+        if first:
+            raise ValueError(f"comment export line {first[0].line_no} is {first[0].reason}")
+    tables.append_batch(bad, quarantine_table, batch_id)
     return tables.write_version(ops.load_comments(lines, current), table, "row_key")
 
 

@@ -143,3 +143,21 @@ def test_summaries(spark, data_root):
         exp[letter] = (n + 1, s + length)
     assert {k: v[0] for k, v in words.items()} == {k: v[0] for k, v in exp.items()}
     assert all(words[k][1] == pytest.approx(v[1] / v[0]) for k, v in exp.items())
+
+
+def test_fail_mode_rejects_bad_export(spark, data_root, scratch):
+    with pytest.raises(ValueError):
+        comment_jobs.run_load_comments(spark, f"{data_root}/sf0.1", f"{scratch}/t", f"{scratch}/q", on_error="fail")
+    assert tables.latest_version(spark, f"{scratch}/t") is None
+
+
+def test_line_table_from_text_files(spark, scratch):
+    from forumlens.sources.lines import read_line_table
+    from forumlens.sources.edges import read_edges
+
+    path = f"{scratch}/edges.txt"
+    with open(path, "w") as f:
+        f.write("# comment\n1 2\n2\t3\n")
+    rows = read_line_table(spark, path).orderBy("line_no").collect()
+    assert [r.line for r in rows] == ["# comment", "1 2", "2\t3"]
+    assert [(r.src, r.dst) for r in read_edges(read_line_table(spark, path)).orderBy("line_no").collect()] == [("1", "2"), ("2", "3")]
