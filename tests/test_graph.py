@@ -208,3 +208,19 @@ def test_components_and_pagerank(spark, data_root):
     assert set(got) == set(r)
     assert all(abs(got[v] - r[v]) <= 1e-3 * r[v] for v in nodes)
     assert sum(got.values()) == pytest.approx(1.0)
+
+
+def test_hot_source_is_spread(spark, scratch):
+    # A hub holding a third of all edges: its edges are split into salt buckets.
+    hub = [(0, i, 1.0) for i in range(1, 1501)]
+    rest = [(i, i + 1, 0.5) for i in range(1, 3001)]
+    df = spark.createDataFrame(hub + rest, "src bigint, dst bigint, weight double")
+    spread = iterative.SpreadEdges(df, f"{scratch}/hub", "edges")
+    fan = {r.node: r.fanout for r in spread.hot.collect()}
+    assert fan[0] > 1
+    assert spread.edges.where("src = 0").select("salt").distinct().count() == fan[0]
+    spread.unpersist()
+    src = spark.createDataFrame([(0,)], "source bigint")
+    got = {r.node: r.dist for r in iterative.shortest_distances(df, src, f"{scratch}/hubsp").collect()}
+    exp = _dijkstra(hub + rest, 0)
+    assert got == pytest.approx(exp)
