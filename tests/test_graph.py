@@ -213,7 +213,7 @@ def test_components_and_pagerank(spark, data_root):
 def test_hot_source_is_spread(spark, scratch):
     # A hub holding a third of all edges: its edges are split into salt buckets.
     hub = [(0, i, 1.0) for i in range(1, 1501)]
-    rest = [(i, i + 1, 0.5) for i in range(1, 3001)]
+    rest = [(i, (i * 7) % 1500 + 1, 0.5 * (1 + i % 3)) for i in range(1, 1501)] * 2
     df = spark.createDataFrame(hub + rest, "src bigint, dst bigint, weight double")
     spread = iterative.SpreadEdges(df, f"{scratch}/hub", "edges")
     fan = {r.node: r.fanout for r in spread.hot.collect()}
