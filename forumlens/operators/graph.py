@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumlens.operators.relational import top_one
+from forumlens.operators.relational import sorted_lists, top_one
 
 
 def reverse_edges(edges: DataFrame) -> DataFrame:
@@ -25,9 +25,7 @@ def reverse_edges(edges: DataFrame) -> DataFrame:
 def adjacency_lists(edges: DataFrame, key: str = "src", value: str = "dst") -> DataFrame:
     """``(node, neighbors)``: for each ``key`` node, its ``value`` nodes sorted
     ascending (code-point order for text), one entry per edge."""
-    return edges.groupBy(F.col(key).alias("node")).agg(
-        F.sort_array(F.collect_list(value)).alias("neighbors")
-    )
+    return sorted_lists(edges.select(F.col(key).alias("node"), value), "node", value, "neighbors").drop("n")
 
 
 def reverse_graph(edges: DataFrame) -> DataFrame:
@@ -81,9 +79,8 @@ def reciprocal_edges(edges: DataFrame) -> DataFrame:
 def weighted_adjacency_lists(edges: DataFrame) -> DataFrame:
     """``(node, out_edges)``: each node's ``(dst, weight)`` entries sorted by
     dst then weight, one per edge."""
-    return edges.groupBy(F.col("src").alias("node")).agg(
-        F.sort_array(F.collect_list(F.struct("dst", "weight"))).alias("out_edges")
-    )
+    entries = edges.select(F.col("src").alias("node"), F.struct("dst", "weight").alias("e"))
+    return sorted_lists(entries, "node", "e", "out_edges").drop("n")
 
 
 def road_node_stats(edges: DataFrame) -> DataFrame:

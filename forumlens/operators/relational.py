@@ -66,3 +66,23 @@ def distinct_count_sketch(col: str | Column, lg_k: int = 14) -> Column:
     group's cardinality, so millions of small groups stay cheap.
     """
     return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
+
+
+def sorted_lists(df: DataFrame, key: str, value: str | Column, out: str, buckets: int = 32) -> DataFrame:
+    """``(key, out, n)``: each key's values as one ascending list (repeats kept)
+    and their count.
+
+    A key holding a large share of the rows is not sorted in one task: rows
+    are dealt round-robin into ``buckets`` slices per key, each slice is
+    collected (partially, map-side) and sorted in parallel, and the final step
+    only concatenates the sorted runs, which the array sort merges in close to
+    linear time. The list itself is one output row, as requested.
+    """
+    val = F.col(value) if isinstance(value, str) else value
+    salt = F.pmod(F.monotonically_increasing_id(), F.lit(buckets))
+    parts = df.groupBy(F.col(key), salt.alias("_slice")).agg(
+        F.sort_array(F.collect_list(val)).alias("_part"), F.count(F.lit(1)).alias("_n")
+    )
+    return parts.groupBy(key).agg(
+        F.sort_array(F.flatten(F.collect_list("_part"))).alias(out), F.sum("_n").cast("bigint").alias("n")
+    )

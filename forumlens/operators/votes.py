@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumlens.operators.relational import count_by_key, distinct_count_sketch, top_one
+from forumlens.operators.relational import count_by_key, distinct_count_sketch, sorted_lists, top_one
 
 FAVORITE = 5
 UP, DOWN = 2, 3
@@ -41,8 +41,8 @@ def dedupe_votes(votes: DataFrame) -> DataFrame:
 def _collect_posts_of(rows: DataFrame, winner: DataFrame, n_col: str) -> DataFrame:
     # The winner is a single row (a top-1), so broadcasting it is bounded.
     chosen = rows.join(F.broadcast(winner.select("vote_type_id")), "vote_type_id", "left_semi")
-    return chosen.groupBy("vote_type_id").agg(
-        F.count(F.lit(1)).alias(n_col), F.sort_array(F.collect_list("post_id")).alias("post_ids")
+    return sorted_lists(chosen, "vote_type_id", "post_id", "post_ids").select(
+        "vote_type_id", F.col("n").alias(n_col), "post_ids"
     )
 
 

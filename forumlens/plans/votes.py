@@ -95,7 +95,8 @@ def new_votes(lines: DataFrame, known_ids: DataFrame) -> DataFrame:
     that small set, so the full history is scanned once, one column wide.
     """
     candidates = vote_lines.first_valid_votes(lines)
-    seen = known_ids.select("vote_id").join(candidates.select("vote_id"), "vote_id", "left_semi")
+    # distinct() collapses re-delivered copies of an id map-side before the join.
+    seen = known_ids.select("vote_id").distinct().join(candidates.select("vote_id"), "vote_id", "left_semi")
     return candidates.join(seen, "vote_id", "left_anti")
 
 
