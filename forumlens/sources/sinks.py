@@ -55,13 +55,24 @@ def write_distances(
     df: DataFrame, result_dir: str, source, prefix: str = "result-"
 ) -> str:
     """Write ``source node dist`` lines ordered by node to
-    ``<result_dir>/<prefix><source>``, replacing any earlier result there."""
-    path = f"{result_dir.rstrip('/')}/{prefix}{source}"
+    ``<result_dir>/<prefix><source>``.
+
+    An earlier result is superseded, not deleted: if that folder exists, the
+    lines go to ``<prefix><source>.v2``, ``.v3`` and so on, and the returned
+    path (the highest version) is the current result.
+    """
+    from forumlens.sources.tables import exists
+
+    base = f"{result_dir.rstrip('/')}/{prefix}{source}"
+    path, version = base, 1
+    while exists(df.sparkSession, path):
+        version += 1
+        path = f"{base}.v{version}"
     (
         df.orderBy("node")
         .select(F.concat_ws(" ", F.col("source").cast("string"), F.col("node").cast("string"),
                             F.col("dist").cast("string")).alias("value"))
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .text(path)
     )
     return path

@@ -8,12 +8,19 @@ version in place. An append-only table is a folder of committed batches,
 ``<table>/batch=<id>``; writing a batch whose folder is already committed does
 nothing, which makes a retried append idempotent.
 
+Nothing is ever overwritten or deleted: if a folder about to be written
+already exists (say, the remains of a write that crashed in an earlier run),
+the new write goes to a fresh sibling ``<name>.<random>`` and readers pick
+whichever variant is committed.
+
 File-system calls go through Hadoop's FileSystem API, so the same code works
 on local disk, HDFS or an object store.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 VERSION_PREFIX = "v="
@@ -26,23 +33,51 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath, jvm
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath, _ = _fs(spark, path)
+    return bool(fs.exists(jpath))
+
+
 def committed_children(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Names of committed sub-folders starting with ``prefix``, one per logical
+    name (the part before any ``.<random>`` suffix), sorted."""
     fs, jpath, jvm = _fs(spark, path)
     if not fs.exists(jpath):
         return []
-    names = []
+    names = {}
     for status in fs.listStatus(jpath):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(prefix):
             if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                names.append(name)
-    return sorted(names)
+                names.setdefault(name.split(".")[0], name)
+    return [names[k] for k in sorted(names)]
+
+
+def number_of(name: str, prefix: str) -> int:
+    """The number in a ``<prefix><digits>[.<random>]`` folder name."""
+    return int(name[len(prefix):].split(".")[0])
+
+
+def committed_variant(spark: SparkSession, path: str) -> str | None:
+    """``path`` or a ``path.<random>`` sibling holding a completed write, if any."""
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    for child in committed_children(spark, parent, name):
+        if child == name or child.startswith(name + "."):
+            return f"{parent}/{child}"
+    return None
 
 
 def is_committed(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a completed Spark write."""
-    fs, jpath, jvm = _fs(spark, path)
-    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(jpath, "_SUCCESS")))
+    """True when ``path`` (or a retry sibling of it) holds a completed Spark write."""
+    return committed_variant(spark, path) is not None
+
+
+def write_new(df: DataFrame, path: str) -> str:
+    """Write ``df`` as Parquet at ``path``, or at a fresh sibling if ``path``
+    already exists; never replaces anything. Returns the path written."""
+    target = path if not exists(df.sparkSession, path) else f"{path}.{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(target)
+    return target
 
 
 def latest_version(spark: SparkSession, table: str) -> str | None:
@@ -65,10 +100,9 @@ def write_version(df: DataFrame, table: str, key: str) -> str:
     sorted by ``key`` so the files hold the table in key order."""
     spark = df.sparkSession
     versions = committed_children(spark, table, VERSION_PREFIX)
-    number = int(versions[-1][len(VERSION_PREFIX):]) + 1 if versions else 1
+    number = number_of(versions[-1], VERSION_PREFIX) + 1 if versions else 1
     path = f"{table.rstrip('/')}/{VERSION_PREFIX}{number:08d}"
-    df.repartitionByRange(key).sortWithinPartitions(key).write.mode("overwrite").parquet(path)
-    return path
+    return write_new(df.repartitionByRange(key).sortWithinPartitions(key), path)
 
 
 def upsert(new: DataFrame, old: DataFrame | None, key: str) -> DataFrame:
@@ -90,7 +124,7 @@ def append_batch(df: DataFrame, table: str, batch_id: str) -> bool:
     path = f"{table.rstrip('/')}/{BATCH_PREFIX}{batch_id}"
     if is_committed(spark, path):
         return False
-    df.write.mode("overwrite").parquet(path)
+    write_new(df, path)
     return True
 
 
@@ -108,7 +142,7 @@ def version_path(table: str, number: int) -> str:
 
 def read_version_at_most(spark: SparkSession, table: str, number: int, schema: str) -> DataFrame | None:
     """The newest published version of ``table`` numbered ``number`` or lower."""
-    versions = [v for v in committed_children(spark, table, VERSION_PREFIX) if int(v[len(VERSION_PREFIX):]) <= number]
+    versions = [v for v in committed_children(spark, table, VERSION_PREFIX) if number_of(v, VERSION_PREFIX) <= number]
     if not versions:
         return None
     return spark.read.schema(schema).parquet(f"{table.rstrip('/')}/{versions[-1]}")
@@ -120,5 +154,5 @@ def write_version_at(df: DataFrame, table: str, number: int, key: str) -> bool:
     path = version_path(table, number)
     if is_committed(df.sparkSession, path):
         return False
-    df.repartitionByRange(key).sortWithinPartitions(key).write.mode("overwrite").parquet(path)
+    write_new(df.repartitionByRange(key).sortWithinPartitions(key), path)
     return True

@@ -224,3 +224,12 @@ def test_hot_source_is_spread(spark, scratch):
     got = {r.node: r.dist for r in iterative.shortest_distances(df, src, f"{scratch}/hubsp").collect()}
     exp = _dijkstra(hub + rest, 0)
     assert got == pytest.approx(exp)
+
+
+def test_distance_results_are_superseded_not_deleted(spark, scratch):
+    df = spark.createDataFrame([(0, 0, 0.0), (0, 1, 2.5)], "source bigint, node bigint, dist double")
+    first = write_distances(df, scratch, 0)
+    second = write_distances(df.where("node = 0"), scratch, 0)
+    assert first.endswith("/result-0") and second.endswith("/result-0.v2")
+    assert [r.value for r in spark.read.text(first).collect()] == ["0 0 0.0", "0 1 2.5"]
+    assert [r.value for r in spark.read.text(second).collect()] == ["0 0 0.0"]
