@@ -111,3 +111,16 @@ FROM t
 WHERE regexp_matches(word, '^\pL') AND unicode(word) <= 65535
 GROUP BY 1
 """
+
+# Every token counts here, whatever its first character. The full Unicode
+# mapping lowers a word-final capital sigma (after a letter, not before one)
+# to final sigma; DuckDB's lower() does not, so the SQL spells that rule out.
+WORD_COUNTS_SQL = r"""
+SELECT word, count(*) AS n
+FROM (SELECT unnest(string_split_regex(
+             lower(regexp_replace(replace(value, 'İ', 'i̇'), '(\pL)Σ([^\pL]|$)', '\1ς\2', 'g')),
+             '[ *$&#/\t\n\r\f"''\\,.:;?!\[\](){}<>~\-_]+')) AS word
+      FROM corpus_lines)
+WHERE word <> ''
+GROUP BY word
+"""

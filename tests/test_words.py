@@ -111,3 +111,15 @@ def test_key_value_output_order_and_no_overwrite(spark, scratch):
     assert text[0] == "a\t3.3333333333333335"
     with pytest.raises(Exception):
         write_key_values(df, path, "letter", "avg_length")
+
+
+@pytest.mark.parametrize("sf", ["odd", "sf0.1"])
+def test_word_counts_match_python_lower(spark, data_root, sf):
+    # Python's str.lower applies the full mapping too (İ -> i + dot, word-final Σ -> ς).
+    from collections import Counter
+
+    data_dir = f"{data_root}/{sf}"
+    rows = word_jobs.corpus(spark, data_dir).select("value").collect()
+    exp = Counter(t for r in rows for t in brute.ASCII_SPLIT.split(r.value.lower()) if t)
+    got = {r.word: r.n for r in word_jobs.word_counts(spark, data_dir).collect()}
+    assert got == dict(exp)
