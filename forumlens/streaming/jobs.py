@@ -28,11 +28,23 @@ def _start(df: DataFrame, work_dir: str, handler, output_mode: str = "update", t
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def _merge_rows(spark: SparkSession, updates: DataFrame, table: str, batch_id: int, key: list[str], schema: str) -> None:
-    """Upsert aggregate rows emitted in update mode into a versioned table."""
-    previous = tables.read_version_at_most(spark, table, batch_id, schema)
-    merged = updates if previous is None else previous.join(updates.select(*key), key, "left_anti").unionByName(updates)
-    tables.write_version_at(merged, table, batch_id + 1, key[0])
+def _append_changes(updates: DataFrame, table: str, batch_id: int) -> None:
+    """Append the rows an update-mode aggregation emitted in this batch.
+
+    Only changed keys are written, so a batch costs what it changed, not the
+    size of the result; a replayed batch finds its folder committed and
+    writes nothing.
+    """
+    tables.append_batch(updates.withColumn("_batch", F.lit(batch_id).cast("bigint")), table, f"{batch_id:012d}")
+
+
+def read_changes(spark: SparkSession, table: str, schema: str, key: list[str]) -> DataFrame:
+    """Current result of a change log: for each key, its row from the latest batch."""
+    log = tables.read_batches(spark, table, schema + ", _batch bigint")
+    cols = [c.split()[0] for c in schema.split(", ")]
+    value_cols = [c for c in cols if c not in key]
+    latest = log.groupBy(*key).agg(F.max(F.struct("_batch", *value_cols)).alias("_v"))
+    return latest.select(*key, *[F.col(f"_v.{c}").alias(c) for c in value_cols]).select(*cols)
 
 
 def read_result(spark: SparkSession, table: str, schema: str) -> DataFrame:
@@ -45,40 +57,40 @@ def read_result(spark: SparkSession, table: str, schema: str) -> DataFrame:
 def start_word_length_stream(lines: DataFrame, work_dir: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep per-letter ``(total, n, avg_length)`` current as corpus lines arrive.
 
-    The running sums live in Spark's state store; every batch upserts the
-    letters it touched into ``<work_dir>/totals``. No watermark: a late
-    document is counted whenever it arrives.
+    The running sums live in Spark's state store; every batch appends the
+    letters it touched to the change log ``<work_dir>/totals``, and the
+    current result is each letter's latest row. No watermark: a late document
+    is counted whenever it arrives.
     """
     totals = ascii_words(lines, "value").groupBy("letter").agg(
         F.sum("length").cast("bigint").alias("total"), F.count(F.lit(1)).alias("n")
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("avg_length", F.col("total") / F.col("n"))
-        _merge_rows(batch.sparkSession, rows, f"{work_dir}/totals", batch_id, ["letter"], WORD_TOTALS_SCHEMA)
+        _append_changes(batch.withColumn("avg_length", F.col("total") / F.col("n")), f"{work_dir}/totals", batch_id)
 
     return _start(totals, work_dir, handle, trigger=trigger)
 
 
 def word_length_stream_result(spark: SparkSession, work_dir: str) -> DataFrame:
-    return read_result(spark, f"{work_dir}/totals", WORD_TOTALS_SCHEMA)
+    return read_changes(spark, f"{work_dir}/totals", WORD_TOTALS_SCHEMA, ["letter"])
 
 
 # --- favourite posts ----------------------------------------------------------
 
 def start_favorite_posts_stream(votes: DataFrame, work_dir: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep favourite-row counts per post current; the state store holds the
-    counts and ``<work_dir>/counts`` the published table."""
+    counts and the change log ``<work_dir>/counts`` the published rows."""
     counts = votes.where(F.col("vote_type_id") == FAVORITE).groupBy("post_id").agg(F.count(F.lit(1)).alias("n"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _merge_rows(batch.sparkSession, batch, f"{work_dir}/counts", batch_id, ["post_id"], POST_COUNTS_SCHEMA)
+        _append_changes(batch, f"{work_dir}/counts", batch_id)
 
     return _start(counts, work_dir, handle, trigger=trigger)
 
 
 def favorite_posts_stream_result(spark: SparkSession, work_dir: str, more_than: int = 5) -> DataFrame:
-    return read_result(spark, f"{work_dir}/counts", POST_COUNTS_SCHEMA).where(F.col("n") > more_than)
+    return read_changes(spark, f"{work_dir}/counts", POST_COUNTS_SCHEMA, ["post_id"]).where(F.col("n") > more_than)
 
 
 # --- hourly vote counts -------------------------------------------------------
@@ -98,13 +110,13 @@ def start_hourly_vote_counts_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(F.col("w.start").alias("window_start"), "vote_type_id", "n", "n_late")
-        _merge_rows(batch.sparkSession, rows, f"{work_dir}/hourly", batch_id, ["window_start", "vote_type_id"], HOURLY_SCHEMA)
+        _append_changes(rows, f"{work_dir}/hourly", batch_id)
 
     return _start(counts, work_dir, handle, trigger=trigger)
 
 
 def hourly_vote_counts_stream_result(spark: SparkSession, work_dir: str) -> DataFrame:
-    return read_result(spark, f"{work_dir}/hourly", HOURLY_SCHEMA)
+    return read_changes(spark, f"{work_dir}/hourly", HOURLY_SCHEMA, ["window_start", "vote_type_id"])
 
 
 # --- comment user counts ------------------------------------------------------
