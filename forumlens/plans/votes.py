@@ -130,7 +130,7 @@ def run_ingest_vote_lines(
     return tables.read_batches(spark, appended_table, APPENDED_SCHEMA)
 
 
-# Reference SQL (DuckDB) for the vote jobs.
+# Equivalent SQL (DuckDB) for the vote jobs.
 _DEDUPED_SQL = """
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY vote_id ORDER BY loaded_at DESC, vote_type_id DESC,

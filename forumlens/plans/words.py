@@ -59,7 +59,7 @@ def word_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.word_length_quantiles(corpus(spark, data_dir).select("value"))
 
 
-# Reference SQL (DuckDB) for the ASCII-tokenizer statistics. DuckDB's lower()
+# Equivalent SQL (DuckDB) for the ASCII-tokenizer statistics. DuckDB's lower()
 # maps İ to a single i, so the SQL first spells it as i plus a combining dot,
 # which is what the full Unicode mapping produces.
 _ASCII_WORDS_SQL = r"""

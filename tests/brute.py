@@ -1,4 +1,4 @@
-"""Plain-Python reference versions of the jobs, for small inputs built or read by the tests."""
+"""Plain-Python versions of the jobs, for small inputs built or read by the tests."""
 
 from __future__ import annotations
 

@@ -55,7 +55,7 @@ def test_reverse_twice_restores_edges(spark, data_root):
     assert e.exceptAll(twice).count() == 0 and twice.exceptAll(e).count() == 0
 
 
-def _dijkstra_free(edges, source):
+def _bellman_ford(edges, source):
     """Bellman-Ford in plain Python (handles negative weights)."""
     nodes = {u for u, _, _ in edges} | {v for _, v, _ in edges}
     if source not in {u for u, _, _ in edges}:
@@ -145,7 +145,7 @@ def test_resume_from_last_round(spark, scratch, data_root):
 def test_road_jobs_match_python(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
     edges = [(r.src, r.dst, r.weight) for r in road_jobs.read_weighted_edges(spark, data_dir).collect()]
-    exp = _dijkstra_free(edges, 0)
+    exp = _bellman_ford(edges, 0)
     got = {r.node: r.dist for r in road_jobs.shortest_paths(spark, data_dir).collect()}
     assert got == pytest.approx(exp)
     top = max(exp.values())
