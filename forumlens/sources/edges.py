@@ -67,4 +67,4 @@ def read_weighted_edges(lines: DataFrame) -> DataFrame:
 def quarantine_weighted_edges(lines: DataFrame) -> DataFrame:
     """Dropped non-blank road lines: ``(line_no, line)``."""
     f = _road_fields(lines)
-    return f.where(~_road_valid(f) & (F.trim(F.col("line")) != "")).select("line_no", "line")
+    return f.where(~_road_valid(f) & ~F.col("line").rlike(r"^\s*$")).select("line_no", "line")
