@@ -60,6 +60,9 @@ def number_of(name: str, prefix: str) -> int:
 
 def committed_variant(spark: SparkSession, path: str) -> str | None:
     """``path`` or a ``path.<random>`` sibling holding a completed write, if any."""
+    fs, jpath, jvm = _fs(spark, path)
+    if fs.exists(jvm.org.apache.hadoop.fs.Path(jpath, "_SUCCESS")):
+        return path.rstrip("/")
     parent, name = path.rstrip("/").rsplit("/", 1)
     for child in committed_children(spark, parent, name):
         if child == name or child.startswith(name + "."):
