@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from forumlens.operators import comments as ops
 from forumlens.plans import comments as comment_jobs

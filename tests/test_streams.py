@@ -2,7 +2,6 @@ import os
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from forumlens.plans import comments as comment_jobs
