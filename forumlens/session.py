@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -32,6 +32,17 @@ def run_folder(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     return f"{checkpoint_root(spark)}/{job}/{run_id or uuid.uuid4().hex}"
 
 
+def stage(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once under the checkpoint root and return it reread.
+
+    The copy cuts the lineage and is shared by everything that uses the result,
+    so neither a lost executor nor a second reader computes it again.
+    """
+    path = run_folder(df.sparkSession, job)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str):
     """Read the input table ``name`` stored as ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
