@@ -19,12 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumlens.llm.arrays import ragged_index, span_hashes, utf8
+from forumlens.llm.filters import may_repeat, repeated_values
 from forumlens.session import read_table, stage
 
 #: Bytes of a text worked on at once, and of contexts in one suffix array.
 _PORTION, _CHUNK = 1 << 21, 1 << 20
-#: Bits of the filter that holds the anchors seen twice (16 MB).
-_FILTER_BITS = 27
 
 
 def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
@@ -112,7 +111,7 @@ def _anchor_hashes(length: int):
         for batch in batches:
             found = [h for text in batch.column(0) for h, _, _ in _anchors(utf8(text.as_py()), length)]
             hashes, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(counts)], ["anchor", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(counts)], ["hash", "n"])
 
     return run
 
@@ -125,8 +124,7 @@ def _contexts(length: int, seen):
                 data = utf8(text.as_py())
                 raw = data.tobytes()
                 for hashes, first, count in _anchors(data, length):
-                    slot = (hashes >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)
-                    again = np.flatnonzero(seen.value[slot >> 3] >> (slot & 7).astype(np.uint8) & 1)
+                    again = np.flatnonzero(may_repeat(hashes, seen.value))
                     for h, s, n in zip(hashes[again].view(np.int64).tolist(), first[again].tolist(), count[again].tolist(), strict=True):
                         context = raw[s : s + n + length - 1]
                         rows.append((h, hashlib.md5(context).digest(), context, place, s))
@@ -226,13 +224,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     placed = docs.withColumn("place", F.xxhash64("doc_id", "text"))
     texts = placed.select("place", "text").where(F.octet_length("text") >= length)
-    again = texts.select("text").mapInArrow(_anchor_hashes(length), "anchor bigint, n bigint").groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1")
-    slot = F.shiftrightunsigned("anchor", 64 - _FILTER_BITS)
-    # At most 2 ** 24 bytes, however many anchors there are; a fuller filter only lets more contexts through.
-    filled = again.groupBy(F.shiftright(slot, 6).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(anchor, {64 - _FILTER_BITS}) & 63 as int))")).alias("bits")).toArrow()
-    words = np.zeros(1 << (_FILTER_BITS - 6), np.int64)
-    words[filled.column("word").to_numpy()] = filled.column("bits").to_numpy()
-    seen = docs.sparkSession.sparkContext.broadcast(words.view(np.uint8))
+    seen = repeated_values(texts.select("text").mapInArrow(_anchor_hashes(length), "hash bigint, n bigint"))
     contexts = stage(
         texts.mapInArrow(_contexts(length, seen), "anchor bigint, digest binary, context binary, place bigint, start bigint"),
         "repeated-contexts",
