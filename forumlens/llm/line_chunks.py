@@ -17,6 +17,18 @@ _SPACE = " \t\n\x0b\f\r"
 #: One line in so many ends a chunk, roughly.
 DIVISOR = 3
 
+#: Size of the filter for repeated chunks; a fuller one only lets more unique chunks through.
+_FILTER_BITS = 26
+
+
+def _word(hashed: Column) -> Column:
+    return F.shiftrightunsigned(hashed, 64 - _FILTER_BITS + 6)
+
+
+def _bit(hashed: Column) -> Column:
+    low = F.shiftrightunsigned(hashed, 64 - _FILTER_BITS).bitwiseAND(F.lit(63)).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), low)
+
 
 def _cut_after(hashes: Column, i: Column) -> Column:
     """Whether the rolling hash of line ``i`` and the one before it is at a cut."""
@@ -66,11 +78,14 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     """
     keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
     chunks = line_chunks(keyed)
-    repeated = (
-        chunks.select(F.xxhash64("chunk").alias("hash")).groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    )
+    hashes = chunks.select(F.xxhash64("chunk").alias("hash")).groupBy("hash").agg(F.count("*").alias("n")).where("n > 1")
+    # A bit for every hash seen twice: at most 2 ** (_FILTER_BITS - 6) rows, however large the corpus is.
+    seen = stage(hashes.groupBy(_word(F.col("hash")).alias("word")).agg(F.bit_or(_bit(F.col("hash"))).alias("bits")), "line-chunk-filter")
+    hashed = chunks.withColumn("hash", F.xxhash64("chunk"))
     candidates = stage(
-        chunks.withColumn("hash", F.xxhash64("chunk")).join(stage(repeated, "line-chunk-hashes"), "hash", "left_semi").drop("hash"),
+        hashed.join(F.broadcast(seen), _word(hashed["hash"]) == seen["word"])
+        .where(F.col("bits").bitwiseAND(_bit(F.col("hash"))) != 0)
+        .select(*chunks.columns),
         "line-chunks",
     )
     place = F.struct("doc_id", "row_key", "first_line")
