@@ -155,7 +155,7 @@ def _distinct_words(splitter):
                 words = data[ragged_index(start[first], size)]
                 found.append((hashes, times, pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(words)])))
                 held += len(hashes)
-                if held > 2_000_000:
+                if held > 600_000:
                     yield _word_counts(found)
                     found, held = [], 0
         if found:
