@@ -208,7 +208,9 @@ class ToxicityNetwork:
             d_input = d_input.reshape(-1, 3 * HIDDEN)
             g[f"in_{side}"], g[f"bias_{side}"] = read.T @ d_input, d_input.sum(axis=0)
             d_read += d_input @ self.p[f"in_{side}"].T
-        _, d_x = _sum_by(index.T.ravel(), d_read)
+        d_x = np.zeros_like(x_of)
+        distinct, total = _sum_by(index.T.ravel(), d_read)
+        d_x[distinct] = total
         for name, gradient in g.items():
             self.moments[name] = 0.95 * self.moments[name] + 0.05 * gradient**2
             self.p[name] -= step * gradient / (np.sqrt(self.moments[name]) + 1e-6)
