@@ -24,13 +24,14 @@ def load_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_load_comments(
-    spark: SparkSession, data_dir: str, table: str, quarantine_table: str, batch_id: str = "comment_dump",
+    spark: SparkSession, data_dir: str, table: str, quarantine_table: str, batch_id: str | None = None,
     on_error: str = "skip",
 ) -> str:
     """Load ``comment_dump`` into the versioned comment ``table``.
 
     A table without versions starts from ``comment_store``. Invalid lines go
-    to ``quarantine_table`` with their line_no and reason. The new version is
+    to ``quarantine_table`` with their line_no and reason, as a batch named
+    ``batch_id`` or else by the content of the export. The new version is
     written sorted by row_key and published only when complete; loading the
     same export again publishes an identical version. With
     ``on_error="fail"`` an export holding any invalid line is rejected before
@@ -45,7 +46,7 @@ def run_load_comments(
         first = bad.orderBy("line_no").limit(1).collect()
         if first:
             raise ValueError(f"comment export line {first[0].line_no} is {first[0].reason}")
-    tables.append_batch(bad, quarantine_table, batch_id)
+    tables.append_batch(bad, quarantine_table, batch_id or tables.content_id(lines))
     return tables.write_version(ops.load_comments(lines, current), table, "row_key")
 
 

@@ -12,14 +12,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from forumlens.session import read_table, run_folder
+from forumlens.sources.tables import is_folder
 from forumlens.streaming import jobs
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` (``<data_dir>/<name>*.parquet``)."""
+    """Stream table ``name``: the part files in the folder ``<data_dir>/<name>.parquet``,
+    or the files ``<data_dir>/<name>*.parquet`` where that is no folder."""
+    folder = f"{data_dir.rstrip('/')}/{name}.parquet"
     pattern = f"{name}*.parquet"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(data_dir).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    if is_folder(spark, folder):
+        schema, reader, data_dir = spark.read.parquet(folder).schema, spark.readStream, folder
+    else:
+        schema = spark.read.option("pathGlobFilter", pattern).parquet(data_dir).schema
+        reader = spark.readStream.option("pathGlobFilter", pattern)
+    reader = reader.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(data_dir)

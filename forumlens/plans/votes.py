@@ -95,8 +95,7 @@ def new_votes(lines: DataFrame, known_ids: DataFrame) -> DataFrame:
     that small set, so the full history is scanned once, one column wide.
     """
     candidates = vote_lines.first_valid_votes(lines)
-    # distinct() collapses re-delivered copies of an id map-side before the join.
-    seen = known_ids.select("vote_id").distinct().join(candidates.select("vote_id"), "vote_id", "left_semi")
+    seen = known_ids.select("vote_id").join(candidates.select("vote_id"), "vote_id", "left_semi").distinct()
     return candidates.join(seen, "vote_id", "left_anti")
 
 
@@ -110,16 +109,18 @@ APPENDED_SCHEMA = vote_lines.VOTE_LINE_SCHEMA + ", loaded_at timestamp_ntz"
 
 def run_ingest_vote_lines(
     spark: SparkSession, data_dir: str, appended_table: str, quarantine_table: str,
-    batch_id: str = "vote_lines",
+    batch_id: str | None = None,
 ) -> DataFrame:
     """Append new votes from ``vote_lines`` to ``appended_table`` with a load time,
     and the invalid lines to ``quarantine_table``.
 
     Ids already in ``votes`` or in earlier appended batches are skipped, and a
     batch id that is already committed is not written again, so a rerun after
-    a stop appends nothing twice.
+    a stop appends nothing twice. Without a ``batch_id`` the content of the
+    lines names the batch.
     """
     lines = read_table(spark, data_dir, "vote_lines")
+    batch_id = batch_id or tables.content_id(lines)
     known = _votes(spark, data_dir).select("vote_id").unionByName(
         tables.read_batches(spark, appended_table, APPENDED_SCHEMA).select("vote_id")
     )

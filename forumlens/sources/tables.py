@@ -10,7 +10,7 @@ nothing, which makes a retried append idempotent.
 
 Nothing is ever overwritten or deleted: if a folder about to be written
 already exists (say, the remains of a write that crashed in an earlier run),
-the new write goes to a fresh sibling ``<name>.<random>`` and readers pick
+the new write goes to a fresh sibling ``<name>.retry-<random>`` and readers pick
 whichever variant is committed.
 
 File-system calls go through Hadoop's FileSystem API, so the same code works
@@ -19,12 +19,16 @@ on local disk, HDFS or an object store.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 VERSION_PREFIX = "v="
 BATCH_PREFIX = "batch="
+# What a retried write adds to the name of its folder.
+_RETRY = re.compile(r"\.retry-[0-9a-f]{12}$")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -38,9 +42,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, jpath, _ = _fs(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
+
+
 def committed_children(spark: SparkSession, path: str, prefix: str) -> list[str]:
     """Names of committed sub-folders starting with ``prefix``, one per logical
-    name (the part before any ``.<random>`` suffix), sorted."""
+    name (the part before any ``.retry-<random>`` suffix), sorted."""
     fs, jpath, jvm = _fs(spark, path)
     if not fs.exists(jpath):
         return []
@@ -49,23 +58,23 @@ def committed_children(spark: SparkSession, path: str, prefix: str) -> list[str]
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(prefix):
             if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                names.setdefault(name.split(".")[0], name)
+                names.setdefault(_RETRY.sub("", name), name)
     return [names[k] for k in sorted(names)]
 
 
 def number_of(name: str, prefix: str) -> int:
-    """The number in a ``<prefix><digits>[.<random>]`` folder name."""
-    return int(name[len(prefix):].split(".")[0])
+    """The number in a ``<prefix><digits>[.retry-<random>]`` folder name."""
+    return int(_RETRY.sub("", name)[len(prefix):])
 
 
 def committed_variant(spark: SparkSession, path: str) -> str | None:
-    """``path`` or a ``path.<random>`` sibling holding a completed write, if any."""
+    """``path`` or a ``path.retry-<random>`` sibling holding a completed write, if any."""
     fs, jpath, jvm = _fs(spark, path)
     if fs.exists(jvm.org.apache.hadoop.fs.Path(jpath, "_SUCCESS")):
         return path.rstrip("/")
     parent, name = path.rstrip("/").rsplit("/", 1)
     for child in committed_children(spark, parent, name):
-        if child == name or child.startswith(name + "."):
+        if _RETRY.sub("", child) == name:
             return f"{parent}/{child}"
     return None
 
@@ -78,7 +87,7 @@ def is_committed(spark: SparkSession, path: str) -> bool:
 def write_new(df: DataFrame, path: str) -> str:
     """Write ``df`` as Parquet at ``path``, or at a fresh sibling if ``path``
     already exists; never replaces anything. Returns the path written."""
-    target = path if not exists(df.sparkSession, path) else f"{path}.{uuid.uuid4().hex[:12]}"
+    target = path if not exists(df.sparkSession, path) else f"{path}.retry-{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(target)
     return target
 
@@ -131,6 +140,13 @@ def append_batch(df: DataFrame, table: str, batch_id: str) -> bool:
     return True
 
 
+def content_id(df: DataFrame) -> str:
+    """A name for the rows of ``df``, the same whatever their order."""
+    total = F.sum(F.xxhash64(*df.columns).cast("decimal(20,0)"))
+    rows, value = df.agg(F.count("*"), F.coalesce(total, F.lit(0))).first()
+    return f"{rows}_{value}"
+
+
 def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
     """All committed batches of an append-only table (empty if none)."""
     batches = committed_children(spark, table, BATCH_PREFIX)
