@@ -23,6 +23,8 @@ _GRAMS = 1 << 17
 _SUPPORT = 5
 #: Labelled documents of each class that the network is fitted on, at most.
 TRAINING_DOCUMENTS = 1200
+#: Toxic texts needed to calibrate on texts of their own.
+_CALIBRATION = 25
 _STEP, _BATCH = 0.02, 256
 
 
@@ -163,15 +165,17 @@ class ToxicityNetwork:
         The maximum over many windows is high for long texts that are harmless,
         too; the regression on whole documents makes up for that.
         """
-        x = np.stack([self._highest(w), np.ones(len(toxic))], axis=1)
-        weights = np.array([1.0, 0.0])
-        ridge = np.diag([0.05, 0.001])
-        for _ in range(50):
+        highest = self._highest(w)
+        centre, spread = highest.mean(), highest.std() + 1e-6
+        x = np.stack([(highest - centre) / spread, np.ones(len(toxic))], axis=1)
+        # The small penalty keeps the weights finite where the classes are apart.
+        weights, penalty = np.zeros(2), np.diag([0.02, 0.0002])
+        for _ in range(30):
             p = _sigmoid(x @ weights)
-            gradient = x.T @ (p - toxic) + ridge @ (weights - [1, 0])
-            change = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge + 1e-6 * np.eye(2), gradient)
-            weights = weights - np.clip(change, -1, 1)
-        self.p["slope"], self.p["offset"] = weights
+            gradient = x.T @ (p - toxic) + penalty @ weights
+            weights -= np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + penalty, gradient)
+        slope = max(weights[0], 1e-3) / spread
+        self.p["slope"], self.p["offset"] = slope, weights[1] - slope * centre
 
     def _learn(self, w: Windows, target: np.ndarray, step: float) -> None:
         """One step of gradient descent."""
@@ -252,7 +256,6 @@ class ToxicityNetwork:
             target = label[rows].astype(np.float32)
             for batch in np.array_split(draw.permutation(len(rows)), per_round // _BATCH):
                 self._learn(w.subset(rows[batch]), target[batch], _STEP * 0.6**k)
-        self.calibrate(w, toxic)
         return self
 
 
@@ -284,8 +287,21 @@ def _telling_windows(w: Windows, toxic: np.ndarray) -> np.ndarray:
 
 
 def train_network(texts: list[str | None], toxic: np.ndarray) -> ToxicityNetwork:
-    w = Windows(texts)
-    return ToxicityNetwork(supported_words(w)).fit(w, toxic)
+    """A network fitted on three texts in four and calibrated on the others.
+
+    With fewer than ``_CALIBRATION`` toxic texts among the others, all texts
+    serve both purposes.
+    """
+    apart = np.random.default_rng(1).random(len(texts)) < 0.25
+    if min(toxic[apart].sum(), (1 - toxic[apart]).sum()) < _CALIBRATION:
+        apart[:] = False
+    w = Windows([t for t, a in zip(texts, apart, strict=True) if not a])
+    network = ToxicityNetwork(supported_words(w)).fit(w, toxic[~apart])
+    if apart.any():
+        network.calibrate(Windows([t for t, a in zip(texts, apart, strict=True) if a]), toxic[apart])
+    elif 0 < toxic.sum() < len(toxic):
+        network.calibrate(w, toxic)
+    return network
 
 
 def training_texts(docs: DataFrame, labels: DataFrame, usable: Column, most: int = TRAINING_DOCUMENTS) -> tuple[list[str], np.ndarray]:
