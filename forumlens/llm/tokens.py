@@ -12,9 +12,11 @@ import hashlib
 import os
 import re
 import unicodedata
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +26,7 @@ from forumlens.llm.arrays import ragged_index, span_hashes
 from forumlens.session import read_table, stage
 
 #: Words looked up in place: the most frequent ones, at most this many.
-FREQUENT_WORDS = 1 << 18
+FREQUENT_WORDS = 1 << 20
 #: Marks a word that is not among them.
 _RARE = (1 << 24) - 1
 _WHITE_SPACE = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
@@ -134,6 +136,16 @@ def _portions(texts: pa.Array, size: int = 200_000):
         yield some
 
 
+def _slices(batches, column: int, size: int = 1 << 22):
+    """The batches in slices that hold about ``size`` bytes of one column, so that a task's output stays small."""
+    for batch in batches:
+        held = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64)) // size
+        cuts = [0, *(np.flatnonzero(np.diff(held)) + 1).tolist(), batch.num_rows]
+        for start, end in pairwise(cuts):
+            if end > start:
+                yield batch.slice(start, end - start)
+
+
 def _word_counts(found: list[tuple]) -> pa.RecordBatch:
     """One row per distinct word of several portions."""
     hashes, counts = (np.concatenate([f[k] for f in found]) for k in (0, 1))
@@ -202,7 +214,7 @@ def _word_numbers(splitter, frequent, rare_words: bool):
     def run(batches):
         keys, numbers = frequent.value[:2]
         packer = zstandard.ZstdCompressor(level=1)
-        for batch in batches:
+        for batch in _slices(batches, 1):
             digests, packed, places, hashes = [], [], [], []
             for texts in _portions(batch.column(1)):
                 data, start, end, sizes = splitter.value.split(texts)
@@ -239,7 +251,7 @@ def _join_ids(frequent):
     def run(batches):
         _, _, ids, starts, lengths = frequent.value
         unpacker = zstandard.ZstdDecompressor()
-        for batch in batches:
+        for batch in _slices(batches, 1):
             out = []
             for packed, rare in zip(batch.column(1), batch.column(2), strict=True):
                 planes = np.frombuffer(unpacker.decompress(packed.as_py()), np.uint8).reshape(3, -1)
@@ -282,7 +294,7 @@ def _frequent_table(words: DataFrame, most: int):
         starts, lengths = np.zeros(1, np.int64), np.zeros(1, np.int64)
     else:
         starts, lengths = starts[rank], lengths[rank]
-    return hashes.view(np.uint64)[order], number[order], ids, starts, lengths
+    return hashes.view(np.uint64)[order], number[order].astype(np.int32), ids, starts.astype(np.int32), lengths.astype(np.int32)
 
 
 def encode_documents(docs: DataFrame, tokenizer_file: str, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
@@ -352,7 +364,7 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
 
     def run(batches):
         data, starts, sizes = lookup.value
-        for batch in batches:
+        for batch in _slices(batches, columns.index("token_ids")):
             texts = []
             for ids in batch.column(columns.index("token_ids")):
                 ids = np.frombuffer(ids.as_py() or b"", "<u4")
