@@ -12,6 +12,7 @@ import hashlib
 import os
 import re
 import unicodedata
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -27,6 +28,8 @@ from forumlens.session import read_table, stage
 
 #: Words looked up in place: the most frequent ones, at most this many.
 FREQUENT_WORDS = 1 << 20
+#: Entries a task gathers before it merges them; it passes them on once half as many distinct words remain.
+HELD_WORDS = 800_000
 #: Marks a word that is not among them.
 _RARE = (1 << 24) - 1
 _WHITE_SPACE = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
@@ -146,13 +149,19 @@ def _slices(batches, column: int, size: int = 1 << 22):
                 yield batch.slice(start, end - start)
 
 
-def _word_counts(found: list[tuple]) -> pa.RecordBatch:
-    """One row per distinct word of several portions."""
+def _word_counts(found: list[tuple]) -> tuple:
+    """Hashes, counts and words of several portions, each distinct word once."""
     hashes, counts = (np.concatenate([f[k] for f in found]) for k in (0, 1))
     words = pa.concat_arrays([f[2] for f in found])
     distinct, first, at = np.unique(hashes, return_index=True, return_inverse=True)
-    total = np.bincount(at, counts, len(distinct)).astype(np.int64)
-    return pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), words.take(pa.array(first)), pa.array(total)], ["hash", "word", "n"])
+    return distinct, np.bincount(at, counts, len(distinct)).astype(np.int64), words.take(pa.array(first))
+
+
+def _word_rows(found: tuple, rows: int = 50_000):
+    hashes, counts, words = found
+    batch = pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), words, pa.array(counts)], ["hash", "word", "n"])
+    for at in range(0, len(hashes), rows):
+        yield batch.slice(at, rows)
 
 
 def _distinct_words(splitter):
@@ -167,18 +176,21 @@ def _distinct_words(splitter):
                 words = data[ragged_index(start[first], size)]
                 found.append((hashes, times, pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(words)])))
                 held += len(hashes)
-                if held > 600_000:
-                    yield _word_counts(found)
-                    found, held = [], 0
+                if held > HELD_WORDS:
+                    merged = _word_counts(found)
+                    found, held = [merged], len(merged[0])
+                    if held > HELD_WORDS // 2:
+                        yield from _word_rows(merged)
+                        found, held = [], 0
         if found:
-            yield _word_counts(found)
+            yield from _word_rows(_word_counts(found))
 
     return run
 
 
-def _encode_words(tokenizer_file: str):
+def _encode_words(definition: str):
     def run(batches):
-        tokenizer = _load(tokenizer_file)
+        tokenizer = _load(definition)
         seen: set[int] = set()
         for batch in batches:
             hashes = batch.column(0).to_pylist()
@@ -187,14 +199,18 @@ def _encode_words(tokenizer_file: str):
             if len(seen) - seen_before != len(hashes):
                 raise ValueError("two words of the corpus have the same 64-bit hash")
             words = [w.as_py().decode() for w in batch.column(1)]
-            ids = [np.array(e.ids, np.uint32).tobytes() for e in tokenizer.encode_batch(words, add_special_tokens=False)]
+            ids = []
+            for at in range(0, len(words), 1000):
+                encoded = tokenizer.encode_batch_fast(words[at : at + 1000], add_special_tokens=False)
+                ids += [np.array(e.ids, np.uint32).tobytes() for e in encoded]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(ids, pa.binary())], ["hash", "n", "ids"])
 
     return run
 
 
+@lru_cache(maxsize=1)
 def _load(tokenizer: str) -> Tokenizer:
-    """A tokenizer from its definition, without truncation and padding."""
+    """A tokenizer from its definition, without truncation and padding; a worker keeps it for its next task."""
     out = Tokenizer.from_str(tokenizer)
     out.no_truncation()
     out.no_padding()
