@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forumlens.functions.parse import INTEGER_TEXT, iso_date_or_null
@@ -90,6 +90,31 @@ def comment_changes(lines: DataFrame, store: DataFrame) -> DataFrame:
     return joined.select(F.col("Id").alias("row_key"), change.alias("change"))
 
 
+def comment_length_by_post(table: DataFrame) -> DataFrame:
+    """Mean length of the comment texts per PostId, in code points; null texts do not count."""
+    return table.where(_post().isNotNull()).groupBy(_post().alias("post_id")).agg(
+        F.avg(F.length("commentInfo.Text")).alias("avg_length")
+    )
+
+
+def commenter_retention(table: DataFrame) -> DataFrame:
+    """How many users who first commented in a month still comment in later ones.
+
+    ``(cohort_month, months_since, users, cohort_users)``. Comments collapse to
+    one row per user and month before anything else, so busy users cost no more
+    than others. Comments without a user or a valid date are left out.
+    """
+    day = iso_date_or_null(F.substring("commentInfo.CreationDate", 1, 10))
+    active = (
+        _with_user(table).select(_user().alias("user"), F.trunc(day, "month").alias("month"))
+        .where(F.col("month").isNotNull()).distinct()
+        .withColumn("cohort_month", F.min("month").over(Window.partitionBy("user")))
+    )
+    since = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    counts = active.groupBy("cohort_month", since.cast("int").alias("months_since")).agg(F.count(F.lit(1)).alias("users"))
+    return counts.withColumn("cohort_users", F.max("users").over(Window.partitionBy("cohort_month")))
+
+
 def comment_score_by_user(table: DataFrame) -> DataFrame:
     """Comment count and mean integer Score per non-empty UserId."""
     score = F.col("commentInfo.Score")

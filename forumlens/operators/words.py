@@ -65,6 +65,19 @@ def word_counts(lines: DataFrame, col: str = "value") -> DataFrame:
     return tokenize_ascii(lines, col).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
+def search_index(lines: DataFrame, col: str = "value", doc: str = "doc_id") -> DataFrame:
+    """For every word the documents that hold it: ``(word, doc, tf, df, weight)``.
+
+    ``weight`` is ``tf * ln(N / df)`` with ``N`` the number of documents, those
+    without words included. Counts per word and document come first; a word
+    that most documents hold is one row of the joined frequencies.
+    """
+    tf = tokenize_ascii(lines, col, keep=[doc]).groupBy("word", doc).agg(F.count(F.lit(1)).alias("tf"))
+    df = tf.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+    n = lines.select(F.count_distinct(doc)).scalar()
+    return tf.join(df, "word").select("word", doc, "tf", "df", (F.col("tf") * F.ln(n / F.col("df"))).alias("weight"))
+
+
 def doc_word_length(lines: DataFrame, col: str = "value", doc: str = "doc_id") -> DataFrame:
     """Word count and mean word length per document (a-z words only)."""
     return (

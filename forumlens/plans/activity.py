@@ -17,3 +17,8 @@ def post_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     current = dedupe_votes(read_table(spark, data_dir, "votes"))
     return ops.user_activity(current, loaded_comments(spark, data_dir))
+
+
+def post_score_at_comment(spark: SparkSession, data_dir: str) -> DataFrame:
+    current = dedupe_votes(read_table(spark, data_dir, "votes"))
+    return ops.post_score_at_comment(current, loaded_comments(spark, data_dir))

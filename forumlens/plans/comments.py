@@ -96,6 +96,14 @@ def comment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.comment_changes(_dump(spark, data_dir), read_table(spark, data_dir, "comment_store"))
 
 
+def comment_length_by_post(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.comment_length_by_post(loaded_comments(spark, data_dir))
+
+
+def commenter_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.commenter_retention(loaded_comments(spark, data_dir))
+
+
 def comment_score_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.comment_score_by_user(loaded_comments(spark, data_dir))
 

@@ -86,6 +86,10 @@ def quarantine_vote_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return vote_lines.quarantine_vote_lines(read_table(spark, data_dir, "vote_lines"))
 
 
+def vote_line_quarantine_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vote_lines.quarantine_reasons(read_table(spark, data_dir, "vote_lines"))
+
+
 def new_votes(lines: DataFrame, known_ids: DataFrame) -> DataFrame:
     """Valid votes from ``lines`` whose Id is not in ``known_ids.vote_id``.
 

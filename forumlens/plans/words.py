@@ -47,6 +47,16 @@ def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.word_counts(corpus(spark, data_dir).select("value"))
 
 
+def search_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return words.search_index(corpus(spark, data_dir).select("doc_id", "value"))
+
+
+def write_search_index(spark: SparkSession, data_dir: str, out_path: str) -> None:
+    """Write the index ordered by word, so that a lookup of one word skips most files and row groups."""
+    index = search_index(spark, data_dir).repartitionByRange("word", "doc_id").sortWithinPartitions("word", "doc_id")
+    index.write.mode("error").parquet(out_path)
+
+
 def doc_word_length(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.doc_word_length(corpus(spark, data_dir).select("doc_id", "value"))
 

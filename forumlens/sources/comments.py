@@ -1,12 +1,12 @@
 """Reader for the XML comment export, one ``<row .../>`` element per line.
 
-Each line is trimmed of spaces and tabs and parsed with Spark's built-in
-``from_xml`` against a fixed six-attribute schema, so entity references are
-decoded by a real XML parser inside the JVM (a literal tab or line break in
-an attribute becomes a space, as XML prescribes, and surrounding spaces are
-kept). ``from_xml`` flags broken lines through ``_corrupt_record``; a regular
-expression on the line's shape adds the two checks it does not make: that the
-line holds exactly one root element, and what that element is called.
+Each line is trimmed of spaces and tabs. Nearly all lines are one self-closing
+``row`` tag; Spark's built-in ``from_xml`` decodes them against a fixed
+six-attribute schema and reports what is not well-formed. Every other line is
+put inside an outer element, checked the same way and then examined with XPath,
+which tells exactly what the line holds. Either way a real XML parser decodes
+the references (a literal tab or line break in an attribute becomes a space, as
+XML prescribes, and surrounding spaces are kept).
 """
 
 from __future__ import annotations
@@ -25,10 +25,12 @@ XML_OPTIONS = {
     "columnNameOfCorruptRecord": "_corrupt_record",
 }
 
-# One element at the root and nothing after it: a start tag with optional
-# attributes that either closes itself or is closed by the matching end tag.
-# Attribute values cannot hold a raw '<', so '[^<]*' cannot skip into another element.
-SINGLE_ROOT = r"^<([A-Za-z_][\w.:-]*)(\s[^<]*)?(/>|>.*</\1\s*>)\z"
+# A lone self-closing row tag. Attribute values cannot hold a raw '<'.
+PLAIN_ROW = r"""^<row(?:\s+[A-Za-z_][\w.:-]*\s*=\s*(?:"[^"<]*"|'[^'<]*'))*\s*/>\z"""
+# from_xml matches attribute names without regard to case, XML does not.
+OTHER_CASE = (
+    rf"\s(?!(?:{'|'.join(COMMENT_ATTRIBUTES)})\s*=)(?i:{'|'.join(COMMENT_ATTRIBUTES)})\s*="
+)
 
 STORE_SCHEMA = (
     "row_key string, postInfo struct<PostId:string>, "
@@ -44,20 +46,33 @@ def parse_comment_lines(lines: DataFrame) -> DataFrame:
     ``not_row`` or ``missing_id``. Missing attributes read as ``""``.
     """
     trimmed = F.regexp_replace(F.col("line"), r"^[ \t]+|[ \t]+$", "")
-    parsed = lines.select(
-        "line_no", "line", trimmed.alias("t"), F.from_xml(trimmed, XML_SCHEMA, XML_OPTIONS).alias("x")
+    plain = F.col("t").rlike(PLAIN_ROW) & ~F.col("t").rlike(OTHER_CASE)
+    wrapped = F.when(~F.col("plain") & (F.col("t") != ""), F.concat(F.lit("<line>"), "t", F.lit("</line>")))
+    parsed = (
+        lines.select("line_no", "line", trimmed.alias("t"))
+        .withColumn("plain", plain)
+        .withColumn("x", F.from_xml(F.when(F.col("plain"), F.col("t")), XML_SCHEMA, XML_OPTIONS))
+        .withColumn("w", wrapped)
+        .withColumn("broken", F.from_xml("w", "row string, _corrupt_record string", XML_OPTIONS)["_corrupt_record"].isNotNull())
+        # A line that closes the outer element itself is not one element either.
+        .withColumn("w", F.when(~F.col("broken") & ~F.col("t").contains("</line"), F.col("w")))
     )
-    root = F.regexp_extract(F.col("t"), r"^<([^\s/>]+)", 1)
+
+    def count(path: str):
+        return F.coalesce(F.xpath_int("w", F.lit(f"count({path})")), F.lit(0))
+
+    values = {
+        a: F.coalesce(F.when(F.col("plain"), F.col(f"x._{a}")).otherwise(F.xpath_string("w", F.lit(f"/line/row/@{a}"))), F.lit(""))
+        for a in COMMENT_ATTRIBUTES
+    }
     reason = (
         F.when(F.col("t") == "", "blank")
-        .when(F.col("x._corrupt_record").isNotNull() | ~F.col("t").rlike(SINGLE_ROOT), "malformed")
-        .when(root != "row", "not_row")
-        .when(F.coalesce(F.col("x._Id"), F.lit("")) == "", "missing_id")
-    )
-    return parsed.select(
-        "line_no", "line", reason.alias("reason"),
-        *[F.coalesce(F.col(f"x._{a}"), F.lit("")).alias(a) for a in COMMENT_ATTRIBUTES],
+        .when(F.col("plain") & F.col("x._corrupt_record").isNotNull(), "malformed")
+        .when(~F.col("plain") & ((count("/line/node()") != 1) | (count("/line/*") != 1)), "malformed")
+        .when(~F.col("plain") & (count("/line/row") != 1), "not_row")
+        .when(values["Id"] == "", "missing_id")
     )
+    return parsed.select("line_no", "line", reason.alias("reason"), *[v.alias(a) for a, v in values.items()])
 
 
 def quarantine_comment_lines(lines: DataFrame) -> DataFrame:

@@ -26,9 +26,11 @@ def parse_vote_lines(lines: DataFrame) -> DataFrame:
     """Classify and parse raw vote lines.
 
     Returns ``line_no, line, kind, vote_id, post_id, vote_type_id, user_id,
-    creation_time`` where ``kind`` is ``blank``, ``header``, ``valid`` or
+    creation_time, reason`` where ``kind`` is ``blank``, ``header``, ``valid`` or
     ``invalid``. A trailing CR is removed first; fields are split at every
-    comma and fields after the fifth are ignored.
+    comma and fields after the fifth are ignored. ``reason`` names the first
+    fault of an ``invalid`` line: ``short_line``, ``bad_id``, ``bad_post``,
+    ``bad_type``, ``bad_user`` or ``bad_time``.
     """
     text = drop_one_trailing_cr(F.col("line"))
     parts = F.split(text, ",", -1)
@@ -37,18 +39,18 @@ def parse_vote_lines(lines: DataFrame) -> DataFrame:
     vote_type_id = int32_or_null(fields[2])
     user_id = int64_or_null(fields[3])
     creation_time = iso_millis_or_null(fields[4])
-    valid = (
-        (F.size(parts) >= 5)
-        & vote_id.isNotNull()
-        & post_id.isNotNull()
-        & vote_type_id.isNotNull()
-        & ((fields[3] == "") | user_id.isNotNull())
-        & creation_time.isNotNull()
+    reason = (
+        F.when(F.size(parts) < 5, "short_line")
+        .when(vote_id.isNull(), "bad_id")
+        .when(post_id.isNull(), "bad_post")
+        .when(vote_type_id.isNull(), "bad_type")
+        .when((fields[3] != "") & user_id.isNull(), "bad_user")
+        .when(creation_time.isNull(), "bad_time")
     )
     kind = (
         F.when(F.trim(text, F.lit(" \t")) == "", "blank")
         .when(text == VOTE_HEADER, "header")
-        .when(valid, "valid")
+        .when(reason.isNull(), "valid")
         .otherwise("invalid")
     )
     return lines.select(
@@ -60,6 +62,7 @@ def parse_vote_lines(lines: DataFrame) -> DataFrame:
         vote_type_id.alias("vote_type_id"),
         user_id.alias("user_id"),
         creation_time.alias("creation_time"),
+        reason.alias("reason"),
     )
 
 
@@ -68,6 +71,11 @@ def quarantine_vote_lines(lines: DataFrame) -> DataFrame:
     return parse_vote_lines(lines).where(F.col("kind") == "invalid").select("line_no", "line")
 
 
+def quarantine_reasons(lines: DataFrame) -> DataFrame:
+    """The same lines with their first fault: ``(line_no, line, reason)``."""
+    return parse_vote_lines(lines).where(F.col("kind") == "invalid").select("line_no", "line", "reason")
+
+
 def first_valid_votes(lines: DataFrame) -> DataFrame:
     """One row per valid vote Id, from its valid line with the smallest line_no.
 

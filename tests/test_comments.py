@@ -1,7 +1,12 @@
+import datetime as dt
+import re
+
 import pytest
 
 from forumlens.operators import comments as ops
+from forumlens.operators.votes import dedupe_votes
 from forumlens.plans import comments as comment_jobs
+from forumlens.plans.activity import post_score_at_comment
 from forumlens.sources.comments import STORE_SCHEMA, parse_comment_lines
 from forumlens.sources import tables
 from tests import brute
@@ -160,3 +165,59 @@ def test_line_table_from_text_files(spark, scratch):
     rows = read_line_table(spark, path).orderBy("line_no").collect()
     assert [r.line for r in rows] == ["# comment", "1 2", "2\t3"]
     assert [(r.src, r.dst) for r in read_edges(read_line_table(spark, path)).orderBy("line_no").collect()] == [("1", "2"), ("2", "3")]
+
+
+def test_exactly_one_row_element(spark):
+    # Invented lines, some broken on purpose.
+    expected = {
+        '<row Id="1"></row><row Id="2"></row>': "malformed", '<row Id="3"></row>junk</row>': "malformed",
+        '<row Id="3"></row>junk': "malformed", '<row Id="3"/><!-- note -->': "malformed",
+        '<?xml version="1.0"?><row Id="3"/>': "malformed", '<row Id="3" Id="4"/>': "malformed",
+        '<row Id="3"></line><line></row>': "malformed", '<row Id="3"/></line><line>': "malformed",
+        '<row id="5"/>': "missing_id", '<row Id=""/>': "missing_id", '<row Text=" Id=\'7\'"/>': "missing_id",
+        '<\u0440\u044f\u0434 Id="1"/>': "not_row", '<Row Id="1"/>': "not_row", "just text": "malformed",
+        '<row Id="6">\n</row>': None, '<row Id="6" id="7"/>': None, '<row Id="6" Text="a id=1 &#10;"/>': None,
+    }
+    got = {r.line: r for r in parse_comment_lines(lines_df(spark, list(expected))).collect()}
+    assert {line: r.reason for line, r in got.items()} == expected
+    assert {r.Id for r in got.values() if r.reason is None} == {"6"}
+    assert got['<row Id="6" Text="a id=1 &#10;"/>'].Text == "a id=1 \n"
+
+
+def test_retention_and_text_lengths(spark, data_root):
+    data_dir = f"{data_root}/odd"
+    months, lengths = {}, {}
+    for r in comment_jobs.load_comments(spark, data_dir).collect():
+        user, created = _get(r.userInfo, "UserId"), _get(r.commentInfo, "CreationDate") or ""
+        post, text = _get(r.postInfo, "PostId"), _get(r.commentInfo, "Text")
+        if post is not None:
+            lengths.setdefault(post, []).extend([] if text is None else [len(text)])
+        try:
+            day = dt.datetime.strptime(created[:10], "%Y-%m-%d") if len(created) >= 10 else None
+        except ValueError:
+            day = None
+        if user and day:
+            months.setdefault(user, set()).add(day.year * 12 + day.month - 1)
+    users = {}
+    for active in months.values():
+        for m in active:
+            users[min(active), m - min(active)] = users.get((min(active), m - min(active)), 0) + 1
+    got = {(r.cohort_month.year * 12 + r.cohort_month.month - 1, r.months_since): (r.users, r.cohort_users)
+           for r in comment_jobs.commenter_retention(spark, data_dir).collect()}
+    assert got == {k: (n, users[k[0], 0]) for k, n in users.items()}
+    means = {r.post_id: r.avg_length for r in comment_jobs.comment_length_by_post(spark, data_dir).collect()}
+    assert means == {p: pytest.approx(sum(v) / len(v)) if v else None for p, v in lengths.items()}
+
+
+def test_post_score_when_commenting(spark, data_root):
+    data_dir = f"{data_root}/odd"
+    votes = dedupe_votes(spark.read.parquet(f"{data_dir}/votes.parquet")).collect()
+    expected = {}
+    for r in comment_jobs.load_comments(spark, data_dir).collect():
+        post, created = _get(r.postInfo, "PostId") or "", _get(r.commentInfo, "CreationDate") or ""
+        if re.fullmatch(r"0|[1-9][0-9]*", post, re.ASCII) and re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}", created, re.ASCII):
+            at = dt.datetime.fromisoformat(created)
+            expected[r.row_key] = (int(post), at, sum(
+                {2: 1, 3: -1}.get(v.vote_type_id, 0) for v in votes if v.post_id == int(post) and v.creation_time <= at))
+    got = {r.row_key: (r.post_id, r.commented_at, r.score) for r in post_score_at_comment(spark, data_dir).collect()}
+    assert got == expected

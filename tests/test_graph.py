@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from forumlens.operators import graph as ops
 from forumlens.operators import iterative
+from forumlens.operators.components import connected_components
 from forumlens.plans import graph as graph_jobs
 from forumlens.plans import roads as road_jobs
 from forumlens.sources.edges import quarantine_weighted_edges, read_edges, read_weighted_edges
@@ -233,3 +234,10 @@ def test_distance_results_are_superseded_not_deleted(spark, scratch):
     assert first.endswith("/result-0") and second.endswith("/result-0.v2")
     assert [r.value for r in spark.read.text(first).collect()] == ["0 0 0.0", "0 1 2.5"]
     assert [r.value for r in spark.read.text(second).collect()] == ["0 0 0.0"]
+
+
+def test_long_path_is_one_component(spark):
+    # A path of 1,000 nodes settles in about ten rounds; a self-loop stands alone.
+    edges = spark.range(999).selectExpr("id as u", "id + 1 as v").unionByName(spark.sql("select 5000L as u, 5000L as v"))
+    got = {r.node: r.component for r in connected_components(edges, "path").collect()}
+    assert got == {**dict.fromkeys(range(1000), 0), 5000: 5000}

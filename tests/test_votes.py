@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from forumlens.operators import votes as ops
 from forumlens.plans import votes as vote_jobs
-from forumlens.sources.votes import parse_vote_lines
+from forumlens.sources.votes import parse_vote_lines, quarantine_reasons
 from tests.conftest import lines_df
 
 SCHEMA = ("vote_id bigint, post_id bigint, vote_type_id int, user_id bigint, bounty_amount int, "
@@ -116,3 +116,14 @@ def test_ingest_appends_once(spark, data_root, scratch):
     assert again == first
     again = vote_jobs.run_ingest_vote_lines(spark, data_dir, appended, quarantine, batch_id="retry").count()
     assert again == first
+
+
+def test_first_fault_of_invalid_lines(spark):
+    # Invented lines, broken on purpose.
+    time = "2024-01-01T00:00:00.000"
+    expected = {
+        "1,2,3": "short_line", f" 1,x,2,,{time}": "bad_id", f"1,,2,,{time}": "bad_post",
+        f"1,2,3000000000,,{time}": "bad_type", f"1,2,3, ,{time}": "bad_user", "1,2,3,,2024-02-30T00:00:00.000": "bad_time",
+    }
+    lines = lines_df(spark, [*expected, f"1,2,3,,{time}\r", ""])
+    assert {r.line: r.reason for r in quarantine_reasons(lines).collect()} == expected

@@ -1,3 +1,4 @@
+import math
 from collections import defaultdict
 
 import pytest
@@ -123,3 +124,12 @@ def test_word_counts_match_python_lower(spark, data_root, sf):
     exp = Counter(t for r in rows for t in brute.ASCII_SPLIT.split(r.value.lower()) if t)
     got = {r.word: r.n for r in word_jobs.word_counts(spark, data_dir).collect()}
     assert got == dict(exp)
+
+
+def test_search_index(spark):
+    rows = [(1, "The cat, the dog"), (1, "a cat"), (2, "the end"), (3, " ,")]
+    index = words.search_index(spark.createDataFrame(rows, "doc_id bigint, value string"))
+    got = {(r.word, r.doc_id): (r.tf, r.df, round(r.weight, 9)) for r in index.collect()}
+    assert got["the", 1] == (2, 2, round(2 * math.log(3 / 2), 9))
+    assert got["cat", 1] == (2, 1, round(2 * math.log(3), 9))
+    assert len(got) == 6
