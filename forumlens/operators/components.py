@@ -29,9 +29,9 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _is_settled(edges: DataFrame) -> bool:
     """Whether every node has one smaller neighbour that has none itself."""
-    more = edges.groupBy("u").agg(F.count("*").alias("n")).where("n > 1").select("u")
-    chained = edges.select(F.col("v").alias("u")).join(edges.select("u"), "u", "left_semi")
-    return more.union(chained).isEmpty()
+    ends = edges.selectExpr("u as node", "1 as links", "0 as linked").union(edges.selectExpr("v", "0", "1"))
+    roles = ends.groupBy("node").agg(F.sum("links").alias("links"), F.max("linked").alias("linked"))
+    return roles.where("links > 1 or (links = 1 and linked = 1)").isEmpty()
 
 
 def connected_components(edges: DataFrame, job: str = "components") -> DataFrame:
