@@ -22,7 +22,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take multi-line chunks that an earlier document holds out of the texts."""
+    """Take passages of lines that an earlier document holds out of the texts."""
     cleaned = remove_repeated_chunks(docs)
     if "n_chars" in docs.columns:
         cleaned = cleaned.selectExpr(*(f"cast(length(text) as bigint) as {c}" if c == "n_chars" else c for c in docs.columns))

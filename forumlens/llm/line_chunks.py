@@ -1,9 +1,8 @@
-"""Removal of multi-line chunks that occur earlier in the corpus.
+"""Removal of multi-line passages that occur earlier in the corpus.
 
-Texts are cut into chunks of lines where a rolling hash over neighbouring line
-hashes says so. A cut depends on the lines around it alone, so an insertion
-moves the cuts next to it and no others, and a shared passage falls into the
-same chunks wherever it stands.
+A passage of two or more lines is repeated exactly when each pair of lines next
+to each other in it is. So pairs of lines are compared, and a shared passage is
+found wherever it stands and whatever surrounds it.
 """
 
 from __future__ import annotations
@@ -14,10 +13,8 @@ from pyspark.sql import functions as F
 from forumlens.session import read_table, stage
 
 _SPACE = " \t\n\x0b\f\r"
-#: One line in so many ends a chunk, roughly.
-DIVISOR = 3
 
-#: Size of the filter for repeated chunks; a fuller one only lets more unique chunks through.
+#: Size of the filter for repeated pairs; a fuller one only lets more unique pairs through.
 _FILTER_BITS = 26
 
 
@@ -30,87 +27,66 @@ def _bit(hashed: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), low)
 
 
-def _cut_after(hashes: Column, i: Column) -> Column:
-    """Whether the rolling hash of line ``i`` and the one before it is at a cut."""
-    return F.pmod(F.xxhash64(F.slice(hashes, F.greatest(i - 1, F.lit(1)), F.least(i, F.lit(2)))), F.lit(DIVISOR)) == 0
-
-
-def line_chunks(docs: DataFrame) -> DataFrame:
-    """Chunks of two or more lines with some text: ``doc_id, row_key, first_line, last_line, chunk``."""
-    lines = (
-        docs.select("doc_id", "row_key", F.split("text", "\n").alias("lines"))
-        .where(F.size("lines") > 1)
-        .withColumn("hashes", F.transform("lines", lambda x: F.xxhash64(x)))
-    )
-    size, hashes = F.size("lines"), F.col("hashes")
-    ends = F.filter(
-        F.sequence(F.lit(1), size),
-        # Of two cuts in a row the second does not count, so that no chunk inside a text has one line.
-        lambda i: (i == size) | (_cut_after(hashes, i) & (i > 1) & ~_cut_after(hashes, i - 1)),
-    )
-    spans = lines.withColumn("ends", ends).select(
-        "doc_id",
-        "row_key",
-        "lines",
-        F.explode(
-            F.zip_with(
-                F.concat(F.array(F.lit(0)), F.slice("ends", F.lit(1), F.size("ends") - 1)),
-                "ends",
-                lambda a, b: F.struct((a + 1).alias("first_line"), b.alias("last_line")),
-            )
-        ).alias("s"),
-    )
-    return (
-        spans.where("s.last_line > s.first_line")
-        .select("doc_id", "row_key", "s.*", F.expr("array_join(slice(lines, s.first_line, s.last_line - s.first_line + 1), '\n')").alias("chunk"))
-        .where(F.btrim("chunk", F.lit(_SPACE)) != "")
+def line_pairs(docs: DataFrame) -> DataFrame:
+    """Lines and their successors, unless both are blank: ``doc_id, row_key, line, pair``; lines count from 0."""
+    lines = docs.select("doc_id", "row_key", F.split("text", "\n").alias("lines"))
+    # The last line has no successor and gives null.
+    pairs = F.zip_with("lines", F.slice("lines", F.lit(2), F.size("lines")), lambda a, b: F.concat(a, F.lit("\n"), b))
+    return lines.where(F.size("lines") > 1).select("doc_id", "row_key", F.posexplode(pairs).alias("line", "pair")).where(
+        F.btrim("pair", F.lit(_SPACE)) != ""
     )
 
 
 def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated chunks taken out of ``text``, and ``n_removed_lines``.
-
-    Of the places where a multi-line chunk occurs, the one with the smallest
-    ``doc_id`` and line stays. Hashes only select candidates; chunks are the
-    same when their bytes are. All rows and other columns stay as they are; a
-    text may become empty. Rows alike in ``doc_id`` and ``text`` count as one
+    """``docs`` with repeated passages taken out of ``text``, and ``n_removed_lines``.
+
+    Of the places where two or more lines occur in the same order, the one with
+    the smallest ``doc_id`` and line stays. Where repeated passages overlap, the
+    first copy of one may lose lines to the other, but every removed line has an
+    earlier copy that stays. Hashes only select candidates; lines are the same
+    when their bytes are. All rows and other columns stay as they are; a text
+    may become empty. Rows alike in ``doc_id`` and ``text`` count as one
     document, rows without ``doc_id`` come first, and null texts stay null.
     """
     keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
-    chunks = line_chunks(keyed)
-    hashes = chunks.select(F.xxhash64("chunk").alias("hash")).groupBy("hash").agg(F.count("*").alias("n")).where("n > 1")
+    pairs = line_pairs(keyed)
+    hashes = pairs.select(F.xxhash64("pair").alias("hash")).groupBy("hash").agg(F.count("*").alias("n")).where("n > 1")
     # A bit for every hash seen twice: at most 2 ** (_FILTER_BITS - 6) rows, however large the corpus is.
-    seen = stage(hashes.groupBy(_word(F.col("hash")).alias("word")).agg(F.bit_or(_bit(F.col("hash"))).alias("bits")), "line-chunk-filter")
-    hashed = chunks.withColumn("hash", F.xxhash64("chunk"))
+    seen = stage(hashes.groupBy(_word(F.col("hash")).alias("word")).agg(F.bit_or(_bit(F.col("hash"))).alias("bits")), "line-pair-filter")
+    hashed = pairs.withColumn("hash", F.xxhash64("pair"))
     candidates = stage(
         hashed.join(F.broadcast(seen), _word(hashed["hash"]) == seen["word"])
         .where(F.col("bits").bitwiseAND(_bit(F.col("hash"))) != 0)
-        .select(*chunks.columns),
-        "line-chunks",
+        .select(*pairs.columns),
+        "line-pairs",
     )
-    place = F.struct("doc_id", "row_key", "first_line")
-    first = candidates.groupBy("chunk").agg(F.min(place).alias("first"))
+    place = F.struct("doc_id", "row_key", "line")
+    first = candidates.groupBy("pair").agg(F.min(place).alias("first"))
+    # In a run of one line the second pair overlaps the first, which stays whole.
+    same = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("row_key") == F.col("first.row_key"))
+    begin = F.when(same, F.greatest("line", F.col("first.line") + 2)).otherwise(F.col("line"))
     removed = (
-        candidates.join(first, "chunk")
+        candidates.join(first, "pair")
         .where(place > F.col("first"))
-        .groupBy("row_key", F.col("doc_id").alias("removed_id"))
-        .agg(F.collect_set(F.struct("first_line", "last_line")).alias("removed"))
+        .select("row_key", F.col("doc_id").alias("removed_id"), F.explode(F.sequence(begin, F.col("line") + 1)).alias("line"))
+        .groupBy("row_key", "removed_id")
+        .agg(F.sort_array(F.collect_set("line")).alias("removed"))
     )
+    # One byte per line, so that each line is looked up in one step.
+    marks = F.transform("removed", lambda x, i: F.concat(F.repeat(F.lit("-"), x - F.when(i > 0, F.get("removed", i - 1)).otherwise(-1) - 1), F.lit("x")))
+    removed = removed.select("row_key", "removed_id", F.size("removed").cast("bigint").alias("n"), F.array_join(marks, "").cast("binary").alias("marks"))
 
-    def inside(i: Column) -> Column:
-        return F.exists("removed", lambda r: (i + 1).between(r["first_line"], r["last_line"]))
+    def stays(_: Column, i: Column) -> Column:
+        return F.substring("marks", i + 1, F.lit(1)) != F.lit(b"x")
 
     joined = keyed.join(removed, (keyed["row_key"] == removed["row_key"]) & keyed["doc_id"].eqNullSafe(F.col("removed_id")), "left")
-    text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(
-        F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~inside(i)), "\n")
-    )
-    count = F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, r: n + r["last_line"] - r["first_line"] + 1)
+    text = F.when(F.col("marks").isNull(), F.col("text")).otherwise(F.array_join(F.filter(F.split("text", "\n"), stays), "\n"))
     return joined.select(
         *(text.alias(c) if c == "text" else keyed[c] for c in docs.columns),
-        F.coalesce(count, F.lit(0)).alias("n_removed_lines"),
+        F.coalesce(removed["n"], F.lit(0)).alias("n_removed_lines"),
     )
 
 
 def deduplicated_lines(spark, data_dir: str) -> DataFrame:
-    """``documents`` without line chunks that an earlier document holds."""
+    """``documents`` without passages of lines that an earlier document holds."""
     return remove_repeated_chunks(read_table(spark, data_dir, "documents"))

@@ -140,6 +140,25 @@ def test_repeated_line_chunks_lose_all_but_the_first_copy(spark, docs, empty):
     assert remove_repeated_chunks(empty).count() == 0
 
 
+def test_short_repeated_passages_of_lines_are_removed(spark):
+    own = iter(f"own line {i}" for i in range(10_000))
+    rows, expected = [], {}
+    for k in range(40):
+        passage = [f"passage {k} line {j}" for j in range(2 + k % 4)]
+        for copy in range(2):
+            before, after = ([next(own) for _ in range(1 + (k + 3 * copy) % 5)] for _ in range(2))
+            # A single repeated line stays.
+            after.append("common")
+            rows.append((2 * k + copy, "\n".join([*before, *passage, *after])))
+            expected[2 * k + copy] = "\n".join([*before, *([] if copy else passage), *after])
+    rows += [(1000, "x\nx\nx\nx"), (1001, "y\nx\nx\nz")]
+    expected |= {1000: "x\nx", 1001: "y\nz"}
+    got = remove_repeated_chunks(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == expected
+    before = dict(rows)
+    assert all(r.n_removed_lines == before[r.doc_id].count("\n") - r.text.count("\n") for r in got)
+
+
 def test_mixture_reaches_its_weights(spark, empty):
     rows = [(i, "x" * 10, "big" if i % 10 else "small", None, "") for i in range(20_000)]
     docs = spark.createDataFrame(rows, SCHEMA)
