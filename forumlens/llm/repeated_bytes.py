@@ -6,7 +6,8 @@ smallest hash, so only text around anchors that occur again has to be compared.
 That text is ordered with suffix arrays, one per group of anchors: suffixes
 smaller than their successor are sorted directly, all others are induced from
 them by scans over buckets. Neighbours with a long enough common prefix are
-repeated strings.
+repeated strings. An anchor with very many surroundings, such as a licence line,
+would not fit one suffix array; its strings are counted one by one instead.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from forumlens.session import read_table, stage
 
 #: Bytes of a text worked on at once, and of contexts in one suffix array.
 _PORTION, _CHUNK = 1 << 21, 1 << 20
+#: Contexts of one anchor that a suffix array takes at most.
+_CROWD = 4096
 
 
 def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
@@ -192,6 +195,24 @@ def _verdicts(length: int):
     return run
 
 
+def _counted_strings(distinct: DataFrame, length: int) -> DataFrame:
+    """What ``_verdicts`` finds, with one row for every string, so that no task holds all contexts of an anchor."""
+    strings = distinct.select(
+        "anchor", "digest", "places", "context", F.explode(F.sequence(F.lit(0), F.octet_length("context") - length)).alias("start")
+    ).select("anchor", "digest", "places", "start", F.unhex(F.md5(F.substring("context", F.col("start") + 1, F.lit(length)))).alias("string"))
+    repeated = strings.groupBy("string").agg(F.sum("places").alias("n")).where("n > 1").select("string")
+    starts = strings.join(repeated, "string", "left_semi").groupBy("anchor", "digest").agg(
+        F.sort_array(F.collect_list(F.col("start").cast("bigint"))).alias("starts")
+    )
+    # Runs of starts are one span each.
+    return starts.select(
+        "anchor",
+        "digest",
+        F.array_except("starts", F.transform("starts", lambda x: x + 1)).alias("first"),
+        F.transform(F.array_except("starts", F.transform("starts", lambda x: x - 1)), lambda x: x + length).alias("last"),
+    )
+
+
 def _without_spans(batches):
     for batch in batches:
         sizes, removed, spans, kept = [], [], [], []
@@ -212,14 +233,16 @@ def _without_spans(batches):
         )
 
 
-def remove_repeated_bytes(docs: DataFrame, length: int = 200) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, length: int = 200, crowd: int = _CROWD) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept`` for every row of ``docs (doc_id, text)``.
 
     Every byte of a text's UTF-8 form that lies in a string of ``length`` bytes
     which also starts elsewhere, in the same text or another, is taken out of
     ``kept``; ``n_spans`` counts the gaps. All places lose such a string, the
     first included. A null text is an empty one. Rows alike in ``doc_id`` and
-    ``text`` count as one document. Other columns are ignored.
+    ``text`` count as one document. Other columns are ignored. ``crowd`` bounds
+    the memory of a task and does not change the result: anchors with
+    more surroundings are not compared in a suffix array.
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     placed = docs.withColumn("place", F.xxhash64("doc_id", "text"))
@@ -229,10 +252,17 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200) -> DataFrame:
         texts.mapInArrow(_contexts(length, seen), "anchor bigint, digest binary, context binary, place bigint, start bigint"),
         "repeated-contexts",
     )
-    distinct = contexts.groupBy("anchor", "digest").agg(F.min("context").alias("context"), F.count("*").alias("places"))
-    verdicts = distinct.repartition("anchor").sortWithinPartitions("anchor").select("anchor", "digest", "context", "places").mapInArrow(
+    # Each of these anchors takes more than ``crowd`` rows of contexts, so they are few.
+    surroundings = contexts.select("anchor", "digest").distinct().groupBy("anchor").count()
+    crowded = F.broadcast(stage(surroundings.where(F.col("count") > crowd).select("anchor"), "crowded-anchors"))
+
+    def distinct(kind: str) -> DataFrame:
+        chosen = contexts.join(crowded, "anchor", kind)
+        return chosen.groupBy("anchor", "digest").agg(F.min("context").alias("context"), F.count("*").alias("places"))
+
+    verdicts = distinct("left_anti").repartition("anchor").sortWithinPartitions("anchor").select("anchor", "digest", "context", "places").mapInArrow(
         _verdicts(length), "anchor bigint, digest binary, first array<bigint>, last array<bigint>"
-    )
+    ).union(_counted_strings(distinct("left_semi"), length))
     spans = (
         contexts.select("anchor", "digest", "place", "start")
         .join(verdicts, ["anchor", "digest"])

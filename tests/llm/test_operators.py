@@ -3,6 +3,7 @@
 import itertools
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -108,6 +109,18 @@ def test_repeated_bytes(docs, empty):
     assert remove_repeated_bytes(empty).count() == 0
 
 
+def test_repeated_bytes_around_crowded_anchors(spark):
+    # A line shorter than a repeated string stands in other surroundings each time; some of these are repeated too.
+    line = prose(50, 30)[:150]
+    texts = [prose(100 + i % 25, 60) + line + prose(200 + i % 20, 60) for i in range(40)] + [line * 5]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    counts = Counter(t[k : k + 200] for t in texts for k in range(len(t) - 199))
+    for r in remove_repeated_bytes(docs, crowd=3).collect():
+        t = texts[r.doc_id]
+        gone = {j for k in range(len(t) - 199) if counts[t[k : k + 200]] > 1 for j in range(k, k + 200)}
+        assert bytes(r.kept).decode() == "".join(c for j, c in enumerate(t) if j not in gone)
+
+
 def test_near_duplicates(docs, empty):
     sets = {}
     for i, t in enumerate(odd_texts()):
