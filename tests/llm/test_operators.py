@@ -142,6 +142,15 @@ def test_shared_passages(docs, empty):
     assert shared_passages(empty).count() == 0
 
 
+def test_edited_copies_of_a_passage_are_one_class(spark):
+    w = prose(600, 60).split()
+    variants = [w] + [[*w[:k], "changed", *w[k + 1 :]] for k in range(15, 45)]
+    texts = [" ".join([prose(700 + i, 30), *v, prose(800 + i, 30)]) for i, v in enumerate(variants)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    classes = [r.class_id for r in shared_passages(docs).collect()]
+    assert classes.count(0) >= 29
+
+
 def test_repeated_line_chunks_lose_all_but_the_first_copy(spark, docs, empty):
     got = {r.doc_id: r for r in remove_repeated_chunks(docs).collect()}
     texts = odd_texts()
