@@ -142,6 +142,19 @@ def test_shared_passages(docs, empty):
     assert shared_passages(empty).count() == 0
 
 
+def test_passages_with_an_inserted_or_missing_word(spark):
+    texts = []
+    for k in range(10):
+        w = prose(300 + k, 64).split()
+        for copy in (w, [*w[:30], "inserted", *w[30:]] if k % 2 else w[:30] + w[31:]):
+            texts.append(" ".join([prose(400 + len(texts), 40), *copy, prose(500 + len(texts), 40)]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    classes = {r.doc_id: r.class_id for r in shared_passages(docs).collect()}
+    # Two of four hash functions must agree, which few pairs miss.
+    assert sum(classes.get(i + 1) == i for i in range(0, 20, 2)) >= 9
+    assert all(c in (i, i - i % 2) for i, c in classes.items())
+
+
 def test_edited_copies_of_a_passage_are_one_class(spark):
     w = prose(600, 60).split()
     variants = [w] + [[*w[:k], "changed", *w[k + 1 :]] for k in range(15, 45)]
