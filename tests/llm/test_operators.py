@@ -137,8 +137,9 @@ def test_near_duplicates(docs, empty):
 
 
 def test_shared_passages(docs, empty):
-    classes = {r.doc_id: r.class_id for r in shared_passages(docs).collect()}
-    assert classes == {4: 4, 5: 4, 6: 4, 7: 7, 8: 7}
+    got = {r.doc_id: r for r in shared_passages(docs).collect()}
+    assert {i: r.class_id for i, r in got.items()} == {i: i for i in range(len(odd_texts()))} | {4: 4, 5: 4, 6: 4, 7: 7, 8: 7}
+    assert {i for i, r in got.items() if r.n_links} == {4, 5, 6, 7, 8}
     assert shared_passages(empty).count() == 0
 
 
