@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from forumlens.functions.parse import INTEGER_TEXT, iso_date_or_null
 from forumlens.operators.relational import count_by_key, distinct_count_sketch, top_one
 from forumlens.operators.words import unicode_word_length_stats
+from forumlens.session import stage
 from forumlens.sources.comments import latest_comments, nest_families
 from forumlens.sources.tables import upsert
 
@@ -25,7 +26,16 @@ def load_comments(lines: DataFrame, store: DataFrame | None) -> DataFrame:
     Every valid Id replaces the stored row with that key; all other stored
     rows stay. Loading the same export again gives the same table.
     """
-    return upsert(nest_families(latest_comments(lines)), store, "row_key")
+    return store_latest(latest_comments(lines), store)
+
+
+def store_latest(latest: DataFrame, store: DataFrame | None) -> DataFrame:
+    """The comment table after storing decoded comments, one per Id.
+
+    The comments are written once, since both the keys to replace and the new
+    rows come from them.
+    """
+    return upsert(nest_families(stage(latest, "latest-comments")), store, "row_key")
 
 
 def _with_user(table: DataFrame) -> DataFrame:
@@ -90,6 +100,38 @@ def comment_changes(lines: DataFrame, store: DataFrame) -> DataFrame:
     return joined.select(F.col("Id").alias("row_key"), change.alias("change"))
 
 
+VERSION_VALUES = {"PostId": "post_id", "Score": "score", "Text": "text", "UserId": "user_id", "CreationDate": "creation_date"}
+
+
+def comment_sightings(parsed: DataFrame) -> DataFrame:
+    """What each export says of each comment: ``(row_key, exported_at, seen)``.
+
+    ``parsed`` holds decoded lines with ``file_id`` and ``exported_at``. Of several
+    valid lines the one with the greatest file_id, then line_no, counts.
+    """
+    valid = parsed.where(F.col("reason").isNull())
+    return valid.groupBy(F.col("Id").alias("row_key"), "exported_at").agg(
+        F.max(F.struct("file_id", "line_no", *(F.col(a).alias(c) for a, c in VERSION_VALUES.items()))).alias("seen")
+    )
+
+
+def comment_versions(sightings: DataFrame) -> DataFrame:
+    """The states of each comment over time, with ``valid_from`` and ``valid_to``.
+
+    A version starts at each export that shows other values than the one before;
+    its end is the start of the next, null for the latest. ``sightings`` may hold
+    several rows for one comment and export, in any order.
+    """
+    once = sightings.groupBy("row_key", "exported_at").agg(F.max("seen").alias("seen"))
+    values = F.struct(*(F.col(f"seen.{c}") for c in VERSION_VALUES.values()))
+    by_time = Window.partitionBy("row_key").orderBy("exported_at")
+    changes = once.withColumn("before", F.lag(values).over(by_time)).where(F.col("before").isNull() | (F.col("before") != values))
+    return changes.select(
+        "row_key", *(F.col(f"seen.{c}").alias(c) for c in VERSION_VALUES.values()),
+        F.col("exported_at").alias("valid_from"), F.lead("exported_at").over(by_time).alias("valid_to"),
+    )
+
+
 def comment_length_by_post(table: DataFrame) -> DataFrame:
     """Mean length of the comment texts per PostId, in code points; null texts do not count."""
     return table.where(_post().isNotNull()).groupBy(_post().alias("post_id")).agg(

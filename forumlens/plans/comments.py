@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from forumlens.operators import comments as ops
-from forumlens.session import read_table
+from forumlens.session import read_table, stage
 from forumlens.sources import comments as dump
 from forumlens.sources import tables
 
@@ -41,13 +41,48 @@ def run_load_comments(
     current = tables.read_table(spark, table, dump.STORE_SCHEMA)
     if current is None:
         current = read_table(spark, data_dir, "comment_store")
-    bad = dump.quarantine_comment_lines(lines)
+    parsed = stage(dump.parse_comment_lines(lines.select("line_no", "line")), "parsed-comments")
+    bad = dump.invalid_lines(parsed)
     if on_error == "fail":
         first = bad.orderBy("line_no").limit(1).collect()
         if first:
             raise ValueError(f"comment export line {first[0].line_no} is {first[0].reason}")
     tables.append_batch(bad, quarantine_table, batch_id or tables.content_id(lines))
-    return tables.write_version(ops.load_comments(lines, current), table, "row_key")
+    return tables.write_version(ops.store_latest(dump.latest_parsed(parsed), current), table, "row_key")
+
+
+def _exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "comment_exports")
+
+
+def comment_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each comment of ``comment_exports`` as it stood after any export."""
+    return ops.comment_versions(ops.comment_sightings(dump.parse_comment_lines(_exports(spark, data_dir))))
+
+
+def run_load_comment_exports(
+    spark: SparkSession, lines: DataFrame, table: str, sightings_table: str, quarantine_table: str
+) -> str:
+    """Load export files into the versioned comment ``table`` and return its new version.
+
+    ``lines`` holds one or more files as ``file_id, line_no, line, exported_at``.
+    Files may come in any order and in any number of runs. What every export said
+    is kept in ``sightings_table``, so a late file can start a version between two
+    known ones; only comments that occur in ``lines`` are worked out again. Invalid
+    lines go to ``quarantine_table`` with their reason. If a run was stopped, run it
+    again with the same lines: nothing is stored twice.
+    """
+    batch = tables.content_id(lines)
+    parsed = stage(dump.parse_comment_lines(lines), "parsed-exports")
+    tables.append_batch(dump.invalid_lines(parsed), quarantine_table, batch)
+    seen = ops.comment_sightings(parsed)
+    tables.append_batch(seen, sightings_table, batch)
+    new = tables.read_batch(spark, sightings_table, batch)
+    touched = new.select("row_key").distinct()
+    known = tables.read_batches(spark, sightings_table, new.schema).join(touched, "row_key", "left_semi")
+    return tables.write_version(
+        tables.upsert(ops.comment_versions(known), tables.read_table(spark, table), "row_key"), table, "row_key"
+    )
 
 
 def quarantine_comment_lines(spark: SparkSession, data_dir: str) -> DataFrame:

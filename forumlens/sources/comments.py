@@ -25,8 +25,8 @@ XML_OPTIONS = {
     "columnNameOfCorruptRecord": "_corrupt_record",
 }
 
-# A lone self-closing row tag. Attribute values cannot hold a raw '<'.
-PLAIN_ROW = r"""^<row(?:\s+[A-Za-z_][\w.:-]*\s*=\s*(?:"[^"<]*"|'[^'<]*'))*\s*/>\z"""
+# A lone self-closing row tag without prefixed names. Attribute values cannot hold a raw '<'.
+PLAIN_ROW = r"""^<row(?:\s+[A-Za-z_][\w.-]*\s*=\s*(?:"[^"<]*"|'[^'<]*'))*\s*/>\z"""
 # from_xml matches attribute names without regard to case, XML does not.
 OTHER_CASE = (
     rf"\s(?!(?:{'|'.join(COMMENT_ATTRIBUTES)})\s*=)(?i:{'|'.join(COMMENT_ATTRIBUTES)})\s*="
@@ -41,61 +41,68 @@ STORE_SCHEMA = (
 def parse_comment_lines(lines: DataFrame) -> DataFrame:
     """Validate and decode export lines.
 
-    Returns ``line_no, line, reason`` plus one string column per attribute.
-    ``reason`` is null for a valid line, else ``blank``, ``malformed``,
-    ``not_row`` or ``missing_id``. Missing attributes read as ``""``.
+    Returns the columns of ``lines``, ``reason`` and one string column per
+    attribute. ``reason`` is null for a valid line, else ``blank``, ``malformed``,
+    ``not_row`` or ``missing_id``. Missing attributes read as ``""``. Names count
+    with their prefix, so ``x:Id`` is not ``Id``.
     """
     trimmed = F.regexp_replace(F.col("line"), r"^[ \t]+|[ \t]+$", "")
-    plain = F.col("t").rlike(PLAIN_ROW) & ~F.col("t").rlike(OTHER_CASE)
-    wrapped = F.when(~F.col("plain") & (F.col("t") != ""), F.concat(F.lit("<line>"), "t", F.lit("</line>")))
+    plain = F.col("_t").rlike(PLAIN_ROW) & ~F.col("_t").rlike(OTHER_CASE)
+    wrapped = F.when(~F.col("_plain") & (F.col("_t") != ""), F.concat(F.lit("<line>"), "_t", F.lit("</line>")))
     parsed = (
-        lines.select("line_no", "line", trimmed.alias("t"))
-        .withColumn("plain", plain)
-        .withColumn("x", F.from_xml(F.when(F.col("plain"), F.col("t")), XML_SCHEMA, XML_OPTIONS))
-        .withColumn("w", wrapped)
-        .withColumn("broken", F.from_xml("w", "row string, _corrupt_record string", XML_OPTIONS)["_corrupt_record"].isNotNull())
+        lines.select("*", trimmed.alias("_t"))
+        .withColumn("_plain", plain)
+        .withColumn("_x", F.from_xml(F.when(F.col("_plain"), F.col("_t")), XML_SCHEMA, XML_OPTIONS))
+        .withColumn("_w", wrapped)
+        .withColumn("_broken", F.from_xml("_w", "row string, _corrupt_record string", XML_OPTIONS)["_corrupt_record"].isNotNull())
         # A line that closes the outer element itself is not one element either.
-        .withColumn("w", F.when(~F.col("broken") & ~F.col("t").contains("</line"), F.col("w")))
+        .withColumn("_w", F.when(~F.col("_broken") & ~F.col("_t").contains("</line"), F.col("_w")))
     )
+    row = "/line/*[name()='row']"
 
     def count(path: str):
-        return F.coalesce(F.xpath_int("w", F.lit(f"count({path})")), F.lit(0))
+        return F.coalesce(F.xpath_int("_w", F.lit(f"count({path})")), F.lit(0))
 
     values = {
-        a: F.coalesce(F.when(F.col("plain"), F.col(f"x._{a}")).otherwise(F.xpath_string("w", F.lit(f"/line/row/@{a}"))), F.lit(""))
+        a: F.coalesce(F.when(F.col("_plain"), F.col(f"_x._{a}")).otherwise(F.xpath_string("_w", F.lit(f"{row}/@*[name()='{a}']"))), F.lit(""))
         for a in COMMENT_ATTRIBUTES
     }
     reason = (
-        F.when(F.col("t") == "", "blank")
-        .when(F.col("plain") & F.col("x._corrupt_record").isNotNull(), "malformed")
-        .when(~F.col("plain") & ((count("/line/node()") != 1) | (count("/line/*") != 1)), "malformed")
-        .when(~F.col("plain") & (count("/line/row") != 1), "not_row")
+        F.when(F.col("_t") == "", "blank")
+        .when(F.col("_plain") & F.col("_x._corrupt_record").isNotNull(), "malformed")
+        .when(~F.col("_plain") & ((count("/line/node()") != 1) | (count("/line/*") != 1)), "malformed")
+        .when(~F.col("_plain") & (count(row) != 1), "not_row")
         .when(values["Id"] == "", "missing_id")
     )
-    return parsed.select("line_no", "line", reason.alias("reason"), *[v.alias(a) for a, v in values.items()])
+    # A filter on the result would be pushed below plain columns and parse every
+    # line again; it cannot pass a generator.
+    decoded = F.struct(reason.alias("reason"), *[v.alias(a) for a, v in values.items()])
+    return parsed.select(*lines.columns, F.inline_outer(F.array(decoded)))
+
+
+def invalid_lines(parsed: DataFrame) -> DataFrame:
+    """The lines of ``parse_comment_lines`` that cannot be loaded, without attributes."""
+    return parsed.where(F.col("reason").isNotNull()).drop(*COMMENT_ATTRIBUTES)
 
 
 def quarantine_comment_lines(lines: DataFrame) -> DataFrame:
     """Lines that cannot be loaded: ``(line_no, line, reason)``."""
-    return parse_comment_lines(lines).where(F.col("reason").isNotNull()).select("line_no", "line", "reason")
+    return invalid_lines(parse_comment_lines(lines.select("line_no", "line")))
 
 
-def latest_comments(lines: DataFrame) -> DataFrame:
+def latest_parsed(parsed: DataFrame) -> DataFrame:
     """One decoded comment per valid Id (with its line_no), from its line with the greatest line_no.
 
     ``max(struct(line_no, ...))`` is a partial aggregate: a re-exported Id
     costs one candidate per map task in the shuffle.
     """
-    parsed = parse_comment_lines(lines)
-    valid = F.col("reason").isNull()
-    # Validity is folded into the aggregate instead of a filter: a filter would be
-    # pushed below the parsing projection and parse every line a second time.
-    best = parsed.groupBy(F.when(valid, F.col("Id")).alias("Id")).agg(
-        F.max(F.when(valid, F.struct("line_no", *COMMENT_ATTRIBUTES[1:]))).alias("c")
-    )
-    return best.where(F.col("c").isNotNull()).select(
-        "Id", *[F.col(f"c.{a}").alias(a) for a in ["line_no", *COMMENT_ATTRIBUTES[1:]]]
-    )
+    best = parsed.where(F.col("reason").isNull()).groupBy("Id").agg(F.max(F.struct("line_no", *COMMENT_ATTRIBUTES[1:])).alias("c"))
+    return best.select("Id", *[F.col(f"c.{a}").alias(a) for a in ["line_no", *COMMENT_ATTRIBUTES[1:]]])
+
+
+def latest_comments(lines: DataFrame) -> DataFrame:
+    """``latest_parsed`` for raw export lines."""
+    return latest_parsed(parse_comment_lines(lines.select("line_no", "line")))
 
 
 def nest_families(comments: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 VERSION_PREFIX = "v="
 BATCH_PREFIX = "batch="
@@ -147,7 +148,12 @@ def content_id(df: DataFrame) -> str:
     return f"{rows}_{value}"
 
 
-def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
+def read_batch(spark: SparkSession, table: str, batch_id: str) -> DataFrame:
+    """One committed batch of an append-only table."""
+    return spark.read.parquet(committed_variant(spark, f"{table.rstrip('/')}/{BATCH_PREFIX}{batch_id}"))
+
+
+def read_batches(spark: SparkSession, table: str, schema: str | StructType) -> DataFrame:
     """All committed batches of an append-only table (empty if none)."""
     batches = committed_children(spark, table, BATCH_PREFIX)
     if not batches:

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from forumlens.functions.text import ascii_words
 from forumlens.operators.votes import FAVORITE
+from forumlens.session import stage
 from forumlens.sources import comments as dump
 from forumlens.sources import tables
 from forumlens.sources import votes as vote_lines
@@ -177,9 +178,10 @@ def start_load_comments_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        tables.append_batch(dump.quarantine_comment_lines(batch), f"{work_dir}/quarantine", f"{batch_id:08d}")
+        parsed = stage(dump.parse_comment_lines(batch.select("line_no", "line")), "parsed-comments")
+        tables.append_batch(dump.invalid_lines(parsed), f"{work_dir}/quarantine", f"{batch_id:08d}")
         current = tables.read_version_at_most(spark, table, batch_id, dump.STORE_SCHEMA)
-        fresh = dump.nest_families(dump.latest_comments(batch))
+        fresh = dump.nest_families(stage(dump.latest_parsed(parsed), "latest-comments"))
         tables.write_version_at(tables.upsert(fresh, current, "row_key"), table, batch_id + 1, "row_key")
 
     return _start(lines, work_dir, handle, output_mode=None, trigger=trigger)
