@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumlens.llm.arrays import mix, shingle_hashes, word_hashes
+from forumlens.llm.filters import may_repeat, repeated_values
 from forumlens.operators.components import connected_components
 from forumlens.session import read_table, stage
 
@@ -90,51 +91,115 @@ def _confirmed(percent: int):
     return run
 
 
+def _needed(sizes, percent: int):
+    """How many shingles a similar set must share with one of ``sizes``."""
+    return (sizes * percent + 99) // 100
+
+
+def _shingle_counts(batches):
+    for batch in batches:
+        held = [np.frombuffer(x.as_buffer(), np.int64) for x in batch.column(0)]
+        hashes, n = np.unique(np.concatenate(held), return_counts=True) if held else (np.zeros(0, np.int64), np.zeros(0, np.int64))
+        yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(n)], ["hash", "n"])
+
+
+def _shared_shingles(seen, percent: int):
+    """Shingles that other sets hold too, and how many of the rarest of them must be looked at.
+
+    Sets of which too much occurs nowhere else can have no similar set and give no row.
+    """
+
+    def run(batches):
+        for batch in batches:
+            ids, hashes, first = [], [], []
+            for i, held in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                shingles = np.frombuffer(held.as_buffer(), np.uint64)
+                shared = shingles[may_repeat(shingles, seen.value)]
+                look = len(shared) - _needed(len(shingles), percent) + 1
+                if look > 0:
+                    ids.append(np.full(len(shared), i, np.int64))
+                    first.append(np.full(len(shared), look, np.int64))
+                    hashes.append(shared.view(np.int64))
+            columns = [np.concatenate(c) if c else np.zeros(0, np.int64) for c in (ids, first, hashes)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "look", "hash"])
+
+    return run
+
+
+def _rare_buckets(sets: DataFrame, percent: int) -> DataFrame:
+    """``(key, id)`` with a bucket per rare shingle, such that similar ``sets`` share a bucket.
+
+    Ordered from rare to common, two similar sets must agree in one of the first
+    shingles of each: what is left of either would be too little. So documents that
+    merely quote the same well-known passage do not meet.
+    """
+    counts = sets.select("shingles").mapInArrow(_shingle_counts, "hash bigint, n bigint")
+    repeated = stage(counts.groupBy("hash").agg(F.sum("n").alias("n")).where("n > 1"), "near-duplicate-shingles")
+    shared = sets.select("id", "shingles").mapInArrow(
+        _shared_shingles(repeated_values(repeated), percent), "id bigint, look bigint, hash bigint"
+    )
+    ordered = shared.join(repeated, "hash").groupBy("id", "look").agg(F.sort_array(F.collect_list(F.struct("n", "hash"))).alias("s"))
+    return ordered.select(F.explode(F.slice("s", F.lit(1), F.col("look").cast("int"))).alias("s"), "id").select(F.col("s.hash").alias("key"), "id")
+
+
+def _labelled(buckets: DataFrame, links: DataFrame) -> DataFrame:
+    """``buckets`` with the component of each member, without buckets that lie in one component."""
+    labels = connected_components(links, "near-duplicate-labels").select(F.col("node").alias("id"), F.col("component").alias("label"))
+    members = buckets.drop("label").join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
+    mixed = members.groupBy("key").agg(F.min("label").alias("lo"), F.max("label").alias("hi")).where("lo != hi").select("key")
+    return stage(members.join(mixed, "key", "left_semi").select("key", "id", "n", "score", "label"), "near-duplicate-buckets")
+
+
+def _compare(buckets: DataFrame, pivots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between the pivots of each bucket and its members in other components."""
+    pairs = (
+        buckets.join(pivots, "key")
+        .where("id != pivot and label != plabel")
+        .where(F.expr(f"100 * least(n, pn) >= {percent} * greatest(n, pn)"))
+        .select(F.least("id", "pivot").alias("u"), F.greatest("id", "pivot").alias("v"))
+        .distinct()
+    )
+    return (
+        pairs.join(sets.select(F.col("id").alias("u"), F.col("shingles").alias("a")), "u")
+        .join(sets.select(F.col("id").alias("v"), F.col("shingles").alias("b")), "v")
+        .select("u", "v", "a", "b")
+        .mapInArrow(_confirmed(percent), "u bigint, v bigint")
+    )
+
+
+def _pivots(members: DataFrame, slots: int) -> DataFrame:
+    """For each bucket and slot the member that shares most buckets with others."""
+    slot = F.pmod(F.xxhash64("id", F.lit(slots)), F.lit(slots)).alias("slot")
+    best = members.groupBy("key", slot).agg(F.max(F.struct("score", F.negative("id").alias("id"), "n", "label")).alias("p"))
+    return best.select("key", F.negative("p.id").alias("pivot"), F.col("p.n").alias("pn"), F.col("p.label").alias("plabel"))
+
+
 def _links(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links that join the representatives in ``buckets (key, id, n)`` into components.
-
-    Per bucket, the member that shares most buckets with others is the pivot,
-    and every other member is compared with it. Buckets whose members are not
-    yet in one component go on with sixteen times as many pivots, until each
-    member is connected with the others or has been a pivot itself. So groups
-    of copies take one comparison a member, and no pair that could connect two
-    components is left out.
+    """Links that join the representatives in ``buckets (key, id, n, score, label)`` into components.
+
+    First every member of a bucket is compared with one pivot, which settles groups
+    of copies. Members of buckets that still hold several components are dealt anew
+    by their rare shingles. There, members outside a bucket's largest component are
+    pivots in turn, sixteen times as many each round, until they are in one component
+    or have met all others: a link between two components has an end outside the
+    largest. So no pair that could connect two components is left out.
     """
-    spark = buckets.sparkSession
-    links = spark.createDataFrame([], "u bigint, v bigint")
-    slots = 1
-    while True:
-        best = buckets.groupBy("key", F.pmod(F.xxhash64("id", F.lit(slots)), F.lit(slots)).alias("slot")).agg(
-            F.max(F.struct("score", F.negative("id").alias("id"), "n", "label")).alias("p")
-        ).select("key", F.negative("p.id").alias("pivot"), F.col("p.n").alias("pn"), F.col("p.label").alias("plabel"))
-        pairs = (
-            buckets.join(best, "key")
-            .where("id != pivot and label != plabel")
-            .where(F.expr(f"100 * least(n, pn) >= {percent} * greatest(n, pn)"))
-            .select(F.least("id", "pivot").alias("u"), F.greatest("id", "pivot").alias("v"))
-            .distinct()
-        )
-        found = (
-            pairs.join(sets.select(F.col("id").alias("u"), F.col("shingles").alias("a")), "u")
-            .join(sets.select(F.col("id").alias("v"), F.col("shingles").alias("b")), "v")
-            .select("u", "v", "a", "b")
-            .mapInArrow(_confirmed(percent), "u bigint, v bigint")
-        )
-        links = stage(links.union(found), "near-duplicate-links")
-        labels = connected_components(links, "near-duplicate-labels")
-        open_buckets = (
-            buckets.drop("label")
-            .join(best.select("key", F.col("pivot").alias("id"), F.lit(True).alias("done")), ["key", "id"], "left")
-            .join(labels.select(F.col("node").alias("id"), F.col("component").alias("label")), "id", "left")
-            .withColumn("label", F.coalesce("label", "id"))
-        )
-        # A retired pivot has met every member; what is left must still differ from something left.
-        left = open_buckets.where("done is null").drop("done")
-        mixed = left.groupBy("key").agg(F.min("label").alias("lo"), F.max("label").alias("hi")).where("lo != hi").select("key")
-        buckets = stage(left.join(mixed, "key", "left_semi").select(*buckets.columns), "near-duplicate-buckets")
-        if buckets.isEmpty():
-            return links
-        slots *= 16
+    links = stage(_compare(buckets, _pivots(buckets, 1), sets, percent), "near-duplicate-links")
+    unsettled = _labelled(buckets, links)
+    facts = stage(unsettled.select("id", "n", "score").distinct(), "near-duplicate-unsettled")
+    if facts.isEmpty():
+        return links
+    rare = stage(_rare_buckets(sets.join(facts, "id", "left_semi"), percent), "near-duplicate-rare")
+    buckets, slots = _labelled(rare.join(facts, "id"), links), 1
+    while not buckets.isEmpty():
+        sizes = buckets.groupBy("key", "label").agg(F.count("*").alias("size"))
+        largest = sizes.groupBy("key").agg(F.max(F.struct("size", "label")).alias("top")).select("key", F.col("top.label").alias("main"))
+        pivots = stage(_pivots(buckets.join(largest, "key").where("label != main"), slots), "near-duplicate-pivots")
+        links = stage(links.union(_compare(buckets, pivots, sets, percent)), "near-duplicate-links")
+        # A pivot has met every member and can go.
+        left = buckets.join(pivots.select("key", F.col("pivot").alias("id")), ["key", "id"], "left_anti")
+        buckets, slots = _labelled(left, links), slots * 16
+    return links
 
 
 def near_duplicate_components(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -170,7 +235,7 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 5, percent:
     members.unpersist()
     sets = stage(
         docs.withColumnRenamed("doc_id", "id")
-        .join(scores.select("id"), "id", "left_semi")
+        .join(buckets.select("id").distinct(), "id", "left_semi")
         .mapInArrow(_shingle_sets(shingle_words), "id bigint, shingles binary"),
         "near-duplicate-sets",
     )
