@@ -67,9 +67,12 @@ def _signatures(shingle_words: int):
     return run
 
 
-def _shingle_sets(shingle_words: int):
+def _shingle_sets(shingle_words: int, wanted):
+    """The sets of documents whose hashed id is in the filter ``wanted``, which keeps all other texts from being shuffled."""
+
     def run(batches):
         for batch in batches:
+            batch = batch.filter(pa.array(may_repeat(batch.column(2).to_numpy().view(np.uint64), wanted.value)))
             sets = [np.unique(shingle_hashes(word_hashes(t.as_py()), shingle_words)).tobytes() for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["id", "shingles"])
 
@@ -127,11 +130,12 @@ def _shared_shingles(seen, percent: int):
 
 
 def _rare_buckets(sets: DataFrame, percent: int) -> DataFrame:
-    """``(key, id)`` with a bucket per rare shingle, such that similar ``sets`` share a bucket.
+    """``(key, id, held)`` with a bucket per rare shingle, such that similar ``sets`` share a bucket.
 
     Ordered from rare to common, two similar sets must agree in one of the first
     shingles of each: what is left of either would be too little. So documents that
-    merely quote the same well-known passage do not meet.
+    merely quote the same well-known passage do not meet. ``held`` is how many
+    shingles of the set occur in others.
     """
     counts = sets.select("shingles").mapInArrow(_shingle_counts, "hash bigint, n bigint")
     repeated = stage(counts.groupBy("hash").agg(F.sum("n").alias("n")).where("n > 1"), "near-duplicate-shingles")
@@ -139,15 +143,20 @@ def _rare_buckets(sets: DataFrame, percent: int) -> DataFrame:
         _shared_shingles(repeated_values(repeated), percent), "id bigint, look bigint, hash bigint"
     )
     ordered = shared.join(repeated, "hash").groupBy("id", "look").agg(F.sort_array(F.collect_list(F.struct("n", "hash"))).alias("s"))
-    return ordered.select(F.explode(F.slice("s", F.lit(1), F.col("look").cast("int"))).alias("s"), "id").select(F.col("s.hash").alias("key"), "id")
+    first = F.slice("s", F.lit(1), F.col("look").cast("int"))
+    return ordered.select("id", F.size("s").cast("bigint").alias("held"), F.explode(first).alias("s")).select(F.col("s.hash").alias("key"), "id", "held")
 
 
 def _labelled(buckets: DataFrame, links: DataFrame) -> DataFrame:
     """``buckets`` with the component of each member, without buckets that lie in one component."""
     labels = connected_components(links, "near-duplicate-labels").select(F.col("node").alias("id"), F.col("component").alias("label"))
-    members = buckets.drop("label").join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
+    return _mixed(buckets.drop("label").join(labels, "id", "left").withColumn("label", F.coalesce("label", "id")))
+
+
+def _mixed(members: DataFrame) -> DataFrame:
+    """The buckets whose members lie in several components."""
     mixed = members.groupBy("key").agg(F.min("label").alias("lo"), F.max("label").alias("hi")).where("lo != hi").select("key")
-    return stage(members.join(mixed, "key", "left_semi").select("key", "id", "n", "score", "label"), "near-duplicate-buckets")
+    return stage(members.join(mixed, "key", "left_semi").select("key", "id", "n", "held", "score", "label"), "near-duplicate-buckets")
 
 
 def _compare(buckets: DataFrame, pivots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -155,7 +164,8 @@ def _compare(buckets: DataFrame, pivots: DataFrame, sets: DataFrame, percent: in
     pairs = (
         buckets.join(pivots, "key")
         .where("id != pivot and label != plabel")
-        .where(F.expr(f"100 * least(n, pn) >= {percent} * greatest(n, pn)"))
+        # No more can be shared than what either holds in common with any other set.
+        .where(F.expr(f"{100 + percent} * least(held, pheld) >= {percent} * (n + pn)"))
         .select(F.least("id", "pivot").alias("u"), F.greatest("id", "pivot").alias("v"))
         .distinct()
     )
@@ -170,17 +180,19 @@ def _compare(buckets: DataFrame, pivots: DataFrame, sets: DataFrame, percent: in
 def _pivots(members: DataFrame, slots: int) -> DataFrame:
     """For each bucket and slot the member that shares most buckets with others."""
     slot = F.pmod(F.xxhash64("id", F.lit(slots)), F.lit(slots)).alias("slot")
-    best = members.groupBy("key", slot).agg(F.max(F.struct("score", F.negative("id").alias("id"), "n", "label")).alias("p"))
-    return best.select("key", F.negative("p.id").alias("pivot"), F.col("p.n").alias("pn"), F.col("p.label").alias("plabel"))
+    best = members.groupBy("key", slot).agg(F.max(F.struct("score", F.negative("id").alias("id"), "n", "held", "label")).alias("p"))
+    return best.select(
+        "key", F.negative("p.id").alias("pivot"), F.col("p.n").alias("pn"), F.col("p.held").alias("pheld"), F.col("p.label").alias("plabel")
+    )
 
 
 def _links(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links that join the representatives in ``buckets (key, id, n, score, label)`` into components.
+    """Links that join the representatives in ``buckets (key, id, n, held, score, label)`` into components.
 
     First every member of a bucket is compared with one pivot, which settles groups
     of copies. Members of buckets that still hold several components are dealt anew
     by their rare shingles. There, members outside a bucket's largest component are
-    pivots in turn, sixteen times as many each round, until they are in one component
+    pivots in turn, 64 times as many each round, until they are in one component
     or have met all others: a link between two components has an end outside the
     largest. So no pair that could connect two components is left out.
     """
@@ -195,10 +207,15 @@ def _links(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         sizes = buckets.groupBy("key", "label").agg(F.count("*").alias("size"))
         largest = sizes.groupBy("key").agg(F.max(F.struct("size", "label")).alias("top")).select("key", F.col("top.label").alias("main"))
         pivots = stage(_pivots(buckets.join(largest, "key").where("label != main"), slots), "near-duplicate-pivots")
-        links = stage(links.union(_compare(buckets, pivots, sets, percent)), "near-duplicate-links")
+        found = stage(_compare(buckets, pivots, sets, percent), "near-duplicate-links")
         # A pivot has met every member and can go.
         left = buckets.join(pivots.select("key", F.col("pivot").alias("id")), ["key", "id"], "left_anti")
-        buckets, slots = _labelled(left, links), slots * 16
+        slots *= 64
+        if found.isEmpty():
+            buckets = _mixed(left)
+        else:
+            links = links.union(found)
+            buckets = _labelled(left, links)
     return links
 
 
@@ -230,13 +247,15 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 5, percent:
     members = representatives.join(shared, "key").persist(StorageLevel.DISK_ONLY)
     scores = members.groupBy("id").agg(F.sum("size").alias("score"))
     buckets = stage(
-        members.join(scores, "id").select("key", "id", "n", "score", F.col("id").alias("label")), "near-duplicate-buckets"
+        members.join(scores, "id").select("key", "id", "n", F.col("n").alias("held"), "score", F.col("id").alias("label")), "near-duplicate-buckets"
     )
     members.unpersist()
+    ids = stage(buckets.select("id").distinct(), "near-duplicate-ids")
+    wanted = repeated_values(ids.select(F.xxhash64("id").alias("hash"), F.lit(2).alias("n")))
     sets = stage(
-        docs.withColumnRenamed("doc_id", "id")
-        .join(buckets.select("id").distinct(), "id", "left_semi")
-        .mapInArrow(_shingle_sets(shingle_words), "id bigint, shingles binary"),
+        docs.select(F.col("doc_id").alias("id"), "text", F.xxhash64("doc_id"))
+        .mapInArrow(_shingle_sets(shingle_words, wanted), "id bigint, shingles binary")
+        .join(ids, "id", "left_semi"),
         "near-duplicate-sets",
     )
     links = _links(buckets, sets, percent)
