@@ -211,16 +211,19 @@ def test_components_and_pagerank(spark, data_root):
     assert sum(got.values()) == pytest.approx(1.0)
 
 
-def test_hot_source_is_spread(spark, scratch):
-    # A hub holding a third of all edges: its edges are split into salt buckets.
+def test_hot_source_is_spread(spark, scratch, monkeypatch):
+    # A hub holding a third of all edges: its edges stay where they were read.
     hub = [(0, i, 1.0) for i in range(1, 1501)]
     rest = [(i, (i * 7) % 1500 + 1, 0.5 * (1 + i % 3)) for i in range(1, 1501)] * 2
-    df = spark.createDataFrame(hub + rest, "src bigint, dst bigint, weight double")
+    df = spark.createDataFrame(hub + rest, "src bigint, dst bigint, weight double").repartition(8)
+    plain = {r.node: r.rank for r in iterative.pagerank(df, f"{scratch}/plain").collect()}
+    monkeypatch.setattr(iterative, "MIN_HUB", 100)
     spread = iterative.SpreadEdges(df, f"{scratch}/hub", "edges")
-    fan = {r.node: r.fanout for r in spread.hot.collect()}
-    assert fan[0] > 1
-    assert spread.edges.where("src = 0").select("salt").distinct().count() == fan[0]
+    assert [r.hub for r in spread.hubs.collect()] == [0]
+    assert spread.hot.count() == 1500 and spread.hot.select(F.input_file_name()).distinct().count() > 1
+    assert spread.cold.where("src = 0").isEmpty()
     spread.unpersist()
+    assert {r.node: r.rank for r in iterative.pagerank(df, f"{scratch}/hubpr").collect()} == pytest.approx(plain)
     src = spark.createDataFrame([(0,)], "source bigint")
     got = {r.node: r.dist for r in iterative.shortest_distances(df, src, f"{scratch}/hubsp").collect()}
     exp = _dijkstra(hub + rest, 0)

@@ -14,7 +14,7 @@ SINGLE_PASS = [
     comments.load_comments, comments.quarantine_comment_lines, comments.user_comment_stats,
     comments.comments_per_post, comments.comments_per_day, comments.most_active_commenter,
     comments.approx_commenters_per_post, comments.comment_changes, comments.comment_score_by_user,
-    comments.comment_word_length_unicode, activity.post_engagement, activity.user_activity,
+    comments.comment_word_length_unicode, comments.comment_versions, activity.post_engagement, activity.user_activity,
     graph.read_edges, graph.reverse_graph, graph.out_adjacency_lists, graph.node_degrees,
     graph.most_followed_node, graph.reciprocal_edges, graph.reverse_edges,
     roads.read_weighted_edges, roads.weighted_adjacency_lists, roads.road_node_stats, roads.quarantine_road_lines,
