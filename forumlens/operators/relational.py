@@ -48,16 +48,6 @@ def top_one(df: DataFrame, order: list[Column]) -> DataFrame:
     return df.orderBy(*order).limit(1)
 
 
-def sort_ascending(df: DataFrame, *keys: str) -> DataFrame:
-    """Total order by ``keys`` ascending (a range shuffle)."""
-    return df.orderBy(*[F.col(k).asc() for k in keys])
-
-
-def sort_descending(df: DataFrame, *keys: str) -> DataFrame:
-    """Total order by ``keys`` descending (a range shuffle)."""
-    return df.orderBy(*[F.col(k).desc() for k in keys])
-
-
 def distinct_count_sketch(col: str | Column, lg_k: int = 14) -> Column:
     """Distinct-count estimate from a DataSketches HLL sketch.
 
