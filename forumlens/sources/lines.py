@@ -1,29 +1,36 @@
-"""Readers for raw text files.
+"""Reader for raw text files.
 
 The line-format readers (votes CSV, comment XML, edge lists) take a
-``(line_no, line)`` table. ``read_line_table`` builds one from text files.
+``(line_no, line)`` table, which ``read_line_table`` builds from text files.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from forumlens.session import stage
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line of the text file(s) at ``path``: ``(value)``."""
-    return spark.read.text(path)
 
+def read_line_table(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """``(line_no, line)`` for the text file(s) at ``path``, numbered from 1.
 
-def read_line_table(spark: SparkSession, path: str) -> DataFrame:
-    """``(line_no, line)`` for the text file(s) at ``path``.
-
-    ``line_no`` is unique and increases along each input split (Spark's
-    monotonically increasing id), which is what the "first/latest line wins"
-    rules need within a file read as one split. For a strict order across
-    many files, ingest them into a line table with explicit numbers instead.
-    A trailing CR is kept; Spark's text reader splits at LF, CR LF and CR.
+    Numbers run through all files in the order of their paths, so "the latest line
+    wins" also holds between files whose names sort by age. Large files are read in
+    parallel splits: a line's number is its place in its split plus the lines of all
+    splits before, and only one count per split is added up. A trailing CR is kept;
+    Spark's text reader splits at LF, CR LF and CR.
     """
-    return spark.read.text(path).select(
-        F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line")
+    split = ["file", "start"]
+    lines = stage(
+        spark.read.text(path).select(
+            F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+            # Rises by one from line to line of a split.
+            F.monotonically_increasing_id().alias("at"), F.col("value").alias("line"),
+        ),
+        "raw-lines",
     )
+    counts = lines.groupBy(*split).agg(F.min("at").alias("first"), F.count("*").alias("n"))
+    earlier = F.sum("n").over(Window.orderBy(*split).rowsBetween(Window.unboundedPreceding, -1))
+    shifts = counts.select(*split, (F.coalesce(earlier, F.lit(0)) - F.col("first") + 1).alias("shift"))
+    return lines.join(shifts, split).select((F.col("at") + F.col("shift")).alias("line_no"), "line")
