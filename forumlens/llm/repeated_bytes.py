@@ -239,8 +239,8 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, crowd: int = _CROW
     Every byte of a text's UTF-8 form that lies in a string of ``length`` bytes
     which also starts elsewhere, in the same text or another, is taken out of
     ``kept``; ``n_spans`` counts the gaps. All places lose such a string, the
-    first included. A null text is an empty one. Rows alike in ``doc_id`` and
-    ``text`` count as one document. Other columns are ignored. ``crowd`` bounds
+    first included. A null text is an empty one. Two rows alike in ``doc_id`` and
+    ``text`` are two texts, so both lose all they can. Other columns are ignored. ``crowd`` bounds
     the memory of a task and does not change the result: anchors with
     more surroundings are not compared in a suffix array.
     """

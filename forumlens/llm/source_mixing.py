@@ -61,25 +61,25 @@ def mix_sources(
     power ``exponent``, which lifts small sources. ``size`` is the mixture's
     expected size relative to the input. A null source is a source of its own,
     and sources without any text are left out. Rows alike in ``doc_id`` and
-    ``text`` are repeated alike.
+    ``text`` are repeated alike. Other columns stay, but for an earlier ``copy``.
     """
-    rates = repetition_rates(docs, weights, exponent, size).withColumnRenamed("source", "_source")
+    rates = repetition_rates(docs, weights, exponent, size)
     parts = F.greatest(F.ceil(F.col("rate") / _LARGEST_MEAN), F.lit(1)).cast("int")
     # The rates are as many as the sources: Spark broadcasts the file they are in if it is small.
     tables = stage(
-        rates.where("rate > 0").withColumn("_parts", parts).withColumn("_cdf", _distribution(F.col("rate") / F.col("_parts"))),
+        rates.where("rate > 0").withColumn("parts", parts).withColumn("cdf", _distribution(F.col("rate") / F.col("parts"))),
         "mixing-rates",
     ).drop("rate")
-    drawn = docs.join(tables, docs["source"].eqNullSafe(tables["_source"])).withColumn("_hash", F.xxhash64("doc_id", "text"))
-    draws = F.transform(F.sequence(F.lit(1), F.col("_parts")), lambda j: _uniform(F.col("_hash"), F.lit(seed), j))
+    # Input columns travel in one struct, so that their names meet none of those used here.
+    rows = docs.drop("copy").select(F.struct("*").alias("doc"), F.xxhash64("doc_id", "text").alias("hash"))
+    drawn = rows.join(tables, F.col("doc.source").eqNullSafe(F.col("source")))
+    draws = F.transform(F.sequence(F.lit(1), F.col("parts")), lambda j: _uniform(F.col("hash"), F.lit(seed), j))
     count = F.aggregate(
-        draws, F.lit(0), lambda n, u: n + F.aggregate("_cdf", F.lit(0), lambda k, c: k + (c < u).cast("int"))
-    )
-    copies = drawn.withColumn("_count", count).where("_count > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_count"))))
-    order = F.xxhash64("_hash", F.lit(seed), "copy")
-    return (
-        copies.withColumn("_order", order).repartition("_order").sortWithinPartitions("_order").select(*(docs[c] for c in docs.columns), "copy")
+        draws, F.lit(0), lambda n, u: n + F.aggregate("cdf", F.lit(0), lambda k, c: k + (c < u).cast("int"))
     )
+    copies = drawn.withColumn("n", count).where("n > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("n"))))
+    order = F.xxhash64("hash", F.lit(seed), "copy")
+    return copies.withColumn("at", order).repartition("at").sortWithinPartitions("at").select("doc.*", "copy")
 
 
 def mixed_documents(spark, data_dir: str) -> DataFrame:

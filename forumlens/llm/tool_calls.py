@@ -8,6 +8,7 @@ schemas and written as canonical JSON.
 from __future__ import annotations
 
 import json
+import re
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,15 +21,20 @@ _TYPES = {
 }
 
 
+def _is_type(value, kind: str) -> bool:
+    return isinstance(value, _TYPES[kind]) and not (isinstance(value, bool) and kind in ("number", "integer"))
+
+
 def schema_error(value, schema: dict, at: str = "arguments") -> str | None:
     """The first way in which ``value`` breaks a JSON schema, or None.
 
-    Knows ``type``, ``enum``, ``required``, ``properties``,
+    Knows ``type`` (one or a list), ``enum``, ``required``, ``properties``,
     ``additionalProperties: false``, ``items``, ``minimum`` and ``maximum``.
     """
-    kind = schema.get("type")
-    if kind and (not isinstance(value, _TYPES[kind]) or isinstance(value, bool) and kind in ("number", "integer")):
-        return f"{at}: not of type {kind}"
+    kinds = schema.get("type", [])
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(_is_type(value, kind) for kind in kinds):
+        return f"{at}: not of type {' or '.join(kinds)}"
     if "enum" in schema and value not in schema["enum"]:
         return f"{at}: not an allowed value"
     if isinstance(value, dict):
@@ -50,9 +56,14 @@ def schema_error(value, schema: dict, at: str = "arguments") -> str | None:
     return None
 
 
+def _storable(text: str) -> str:
+    """``text`` with halves of surrogate pairs, which UTF-8 cannot hold, written as JSON escapes."""
+    return re.sub("[\ud800-\udfff]", lambda half: f"\\u{ord(half[0]):04x}", text)
+
+
 def canonical(value) -> str:
     """JSON with sorted keys and no blanks, so that equal values are equal text."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+    return _storable(json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False))
 
 
 def _parse(text: str | None):
@@ -74,7 +85,7 @@ def _records(schemas: dict[str, dict]):
                     record = canonical({"id": row["call_id"], "name": row["name"], "arguments": arguments, "result": row["result"]})
                 except (ValueError, RecursionError):
                     error, record = "arguments: not JSON", None
-                errors.append(error)
+                errors.append(error and _storable(error))
                 records.append(record)
             kept = batch.select(["conv_id", "call_id", "name", "depth", "n_calls", "n_results"])
             yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(errors, pa.string()), pa.array(records, pa.string())], [*kept.schema.names, "error", "record"])
@@ -94,8 +105,9 @@ def _depths(calls: DataFrame) -> DataFrame:
         ),
         "tool-call-depths",
     )
-    total, steps = state.count(), 1
-    while steps <= total and not state.where("up is not null").isEmpty():
+    # No chain is longer than its conversation; what goes on after that is a cycle.
+    longest, steps = calls.groupBy("conv_id").count().agg(F.max("count")).first()[0] or 0, 1
+    while steps <= longest and not state.where("up is not null").isEmpty():
         above = state.select("conv_id", F.col("call_id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"))
         state = stage(
             state.join(above, ["conv_id", "up"], "left").select(
