@@ -32,6 +32,27 @@ def post_engagement(votes: DataFrame, comments: DataFrame) -> DataFrame:
     )
 
 
+def post_totals(current_votes: DataFrame, new_votes: DataFrame, comments: DataFrame) -> DataFrame:
+    """Up votes, down votes, favourites, newly loaded votes and comments per post (0 when missing).
+
+    ``current_votes`` holds one row per vote, those of ``new_votes`` included. A
+    comment's text PostId matches only in plain decimal form. All three inputs are
+    counted in one aggregation, so no join is needed.
+    """
+    kinds = {"up": UP, "down": DOWN, "favorites": FAVORITE}
+    counted = (
+        current_votes.select("post_id", *((F.col("vote_type_id") == t).cast("int").alias(c) for c, t in kinds.items()))
+        .unionByName(new_votes.select("post_id", F.lit(1).alias("new_votes")), allowMissingColumns=True)
+        .unionByName(
+            comments.select(plain_id_or_null(F.col("postInfo.PostId")).alias("post_id"), F.lit(1).alias("comments")).where("post_id is not null"),
+            allowMissingColumns=True,
+        )
+    )
+    return counted.groupBy("post_id").agg(
+        *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in (*kinds, "new_votes", "comments"))
+    )
+
+
 def user_activity(current_votes: DataFrame, comments: DataFrame) -> DataFrame:
     """Comments written and favourites cast per integer user id (0 when missing).
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumlens.operators.relational import sorted_lists, top_one
+from forumlens.session import stage
 
 
 def reverse_edges(edges: DataFrame) -> DataFrame:
@@ -91,3 +92,36 @@ def road_node_stats(edges: DataFrame) -> DataFrame:
         F.max("weight").alias("max_weight"),
         F.sum("weight").alias("total_weight"),
     )
+
+
+def clustering_coefficients(edges: DataFrame) -> DataFrame:
+    """``(node, neighbors, triangles, coefficient)`` for every end of ``edges``, whatever their direction.
+
+    Nodes are numbered by rising degree, and each keeps only the neighbours with a
+    greater number. No such list is longer than the square root of twice the number
+    of links, not even a hub's, and every triangle is found once, from its lowest
+    node. ``coefficient`` is null for nodes with fewer than two neighbours.
+    """
+    ends = edges.select(F.col("src").alias("node")).union(edges.select("dst")).distinct()
+    links = stage(
+        edges.where("src != dst").select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct(), "triangle-links"
+    )
+    degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("neighbors"))
+    ranked = degrees.repartitionByRange("neighbors", "node").sortWithinPartitions("neighbors", "node")
+    nodes = stage(ranked.withColumn("id", F.monotonically_increasing_id()), "triangle-nodes")
+    for end in ("a", "b"):
+        links = links.join(nodes.select(F.col("node").alias(end), F.col("id").alias(f"{end}_id")), end)
+    above = stage(
+        links.groupBy(F.least("a_id", "b_id").alias("low")).agg(F.sort_array(F.collect_list(F.greatest("a_id", "b_id"))).alias("above")),
+        "triangle-lists",
+    )
+    wedges = above.select("low", "above", F.posexplode("above").alias("at", "middle")).select(
+        "low", "middle", F.slice("above", F.col("at") + 2, F.size("above")).alias("rest")
+    ).where(F.size("rest") > 0)
+    closed = wedges.join(above.select(F.col("low").alias("middle"), F.col("above").alias("theirs")), "middle").select(
+        "low", "middle", F.explode(F.array_intersect("rest", "theirs")).alias("high")
+    )
+    triangles = closed.select(F.explode(F.array("low", "middle", "high")).alias("id")).groupBy("id").agg(F.count("*").alias("triangles"))
+    counted = ends.join(nodes, "node", "left").join(triangles, "id", "left").fillna(0, ["neighbors", "triangles"])
+    pairs = F.col("neighbors") * (F.col("neighbors") - 1) / 2
+    return counted.select("node", "neighbors", "triangles", F.when(F.col("neighbors") > 1, F.col("triangles") / pairs).alias("coefficient"))

@@ -7,7 +7,7 @@ only after aggregating, when both sides are one row per key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forumlens.operators.relational import count_by_key, distinct_count_sketch, sorted_lists, top_one
@@ -110,6 +110,30 @@ def daily_vote_counts(votes: DataFrame) -> DataFrame:
     )
 
 
+def vote_count_revisions(votes: DataFrame) -> DataFrame:
+    """How each day's counts changed with every date on which votes were loaded.
+
+    One row per ``day``, ``vote_type_id`` and load date ``as_of`` on which the
+    count of current votes became another: the new ``n`` and its ``change``. A
+    vote's row loaded last is its current one, so its state on a date is the best
+    row of the last load date up to then, and only moves from one state to the
+    next are counted. Ties go to the greatest type, post and creation time.
+    """
+    best = F.max(F.struct("loaded_at", "vote_type_id", "post_id", "creation_time"))
+    states = votes.groupBy("vote_id", F.to_date("loaded_at").alias("as_of")).agg(best.alias("v")).select(
+        "vote_id", "as_of", F.struct(F.to_date("v.creation_time").alias("day"), "v.vote_type_id").alias("now")
+    )
+    moves = states.withColumn("before", F.lag("now").over(Window.partitionBy("vote_id").orderBy("as_of")))
+    signed = F.array(*(F.struct(F.col(c).alias("at"), F.lit(by).alias("by")) for c, by in (("now", 1), ("before", -1))))
+    changes = (
+        moves.where(~F.col("now").eqNullSafe(F.col("before")))
+        .select("as_of", F.inline(signed)).where("at is not null")
+        .groupBy("at.day", "at.vote_type_id", "as_of").agg(F.sum("by").alias("change")).where("change != 0")
+    )
+    until = Window.partitionBy("day", "vote_type_id").orderBy("as_of").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return changes.select("day", "vote_type_id", "as_of", F.sum("change").over(until).alias("n"), "change")
+
+
 def late_votes(votes: DataFrame, max_lag_hours: int = 24) -> DataFrame:
     """Rows loaded more than ``max_lag_hours`` after they were cast, with the
     lag in whole seconds (rounded down)."""

@@ -9,6 +9,8 @@ from forumlens.session import read_table, stage
 from forumlens.sources import comments as dump
 from forumlens.sources import tables
 
+COMMENT_SCHEMA = dump.STORE_SCHEMA
+
 
 def _dump(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "comment_dump")
@@ -25,9 +27,9 @@ def load_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_load_comments(
     spark: SparkSession, data_dir: str, table: str, quarantine_table: str, batch_id: str | None = None,
-    on_error: str = "skip",
+    on_error: str = "skip", lines: DataFrame | None = None,
 ) -> str:
-    """Load ``comment_dump`` into the versioned comment ``table``.
+    """Load ``comment_dump``, or ``lines (line_no, line)``, into the versioned comment ``table``.
 
     A table without versions starts from ``comment_store``. Invalid lines go
     to ``quarantine_table`` with their line_no and reason, as a batch named
@@ -37,7 +39,7 @@ def run_load_comments(
     ``on_error="fail"`` an export holding any invalid line is rejected before
     anything is written.
     """
-    lines = _dump(spark, data_dir)
+    lines = _dump(spark, data_dir) if lines is None else lines
     current = tables.read_table(spark, table, dump.STORE_SCHEMA)
     if current is None:
         current = read_table(spark, data_dir, "comment_store")

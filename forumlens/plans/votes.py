@@ -13,8 +13,21 @@ from forumlens.sources import tables
 from forumlens.sources import votes as vote_lines
 
 
+def added_votes_table(data_dir: str) -> str:
+    """Where ingested votes are kept; every vote job reads them with ``votes``."""
+    return f"{data_dir.rstrip('/')}/votes_added"
+
+
+def vote_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``votes`` and all votes ingested since."""
+    votes, added = read_table(spark, data_dir, "votes"), added_votes_table(data_dir)
+    if not tables.exists(spark, added):
+        return votes
+    return votes.unionByName(tables.read_batches(spark, added, APPENDED_SCHEMA), allowMissingColumns=True)
+
+
 def _votes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "votes")
+    return vote_history(spark, data_dir)
 
 
 def _current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +75,10 @@ def daily_vote_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.daily_vote_counts(_votes(spark, data_dir))
 
 
+def vote_count_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.vote_count_revisions(_votes(spark, data_dir))
+
+
 def late_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.late_votes(_votes(spark, data_dir))
 
@@ -111,6 +128,23 @@ def ingest_vote_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 APPENDED_SCHEMA = vote_lines.VOTE_LINE_SCHEMA + ", loaded_at timestamp_ntz"
 
 
+def append_new_votes(
+    spark: SparkSession, data_dir: str, lines: DataFrame, appended_table: str, quarantine_table: str,
+    batch_id: str | None = None,
+) -> DataFrame:
+    """Do what ``run_ingest_vote_lines`` does with ``lines`` and return only the rows that this call appended."""
+    batch_id = batch_id or tables.content_id(lines)
+    known = _votes(spark, data_dir).select("vote_id").unionByName(
+        tables.read_batches(spark, appended_table, APPENDED_SCHEMA).select("vote_id")
+    )
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    fresh = new_votes(lines, known).withColumn("loaded_at", F.lit(now).cast("timestamp_ntz"))
+    tables.append_batch(vote_lines.quarantine_vote_lines(lines), quarantine_table, batch_id)
+    appended = tables.append_batch(fresh, appended_table, batch_id)
+    rows = tables.read_batch(spark, appended_table, batch_id)
+    return rows if appended else rows.limit(0)
+
+
 def run_ingest_vote_lines(
     spark: SparkSession, data_dir: str, appended_table: str, quarantine_table: str,
     batch_id: str | None = None,
@@ -118,20 +152,15 @@ def run_ingest_vote_lines(
     """Append new votes from ``vote_lines`` to ``appended_table`` with a load time,
     and the invalid lines to ``quarantine_table``.
 
+    With ``added_votes_table(data_dir)`` as ``appended_table`` they count in every
+    vote job from then on.
+
     Ids already in ``votes`` or in earlier appended batches are skipped, and a
     batch id that is already committed is not written again, so a rerun after
     a stop appends nothing twice. Without a ``batch_id`` the content of the
     lines names the batch.
     """
-    lines = read_table(spark, data_dir, "vote_lines")
-    batch_id = batch_id or tables.content_id(lines)
-    known = _votes(spark, data_dir).select("vote_id").unionByName(
-        tables.read_batches(spark, appended_table, APPENDED_SCHEMA).select("vote_id")
-    )
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    fresh = new_votes(lines, known).withColumn("loaded_at", F.lit(now).cast("timestamp_ntz"))
-    tables.append_batch(vote_lines.quarantine_vote_lines(lines), quarantine_table, batch_id)
-    tables.append_batch(fresh, appended_table, batch_id)
+    append_new_votes(spark, data_dir, read_table(spark, data_dir, "vote_lines"), appended_table, quarantine_table, batch_id)
     return tables.read_batches(spark, appended_table, APPENDED_SCHEMA)
 
 
@@ -192,6 +221,23 @@ DAILY_VOTE_COUNTS_SQL = """
 SELECT CAST(creation_time AS DATE) AS day, vote_type_id, count(*) AS n FROM votes GROUP BY 1, 2
 """
 
+VOTE_COUNT_REVISIONS_SQL = """
+WITH dates AS (SELECT DISTINCT CAST(loaded_at AS DATE) AS as_of FROM votes),
+     known AS (
+       SELECT as_of, vote_type_id, CAST(creation_time AS DATE) AS day
+       FROM dates JOIN votes ON CAST(loaded_at AS DATE) <= as_of
+       QUALIFY row_number() OVER (PARTITION BY as_of, vote_id
+         ORDER BY loaded_at DESC, vote_type_id DESC, post_id DESC, creation_time DESC) = 1),
+     counted AS (SELECT day, vote_type_id, as_of, count(*) AS n FROM known GROUP BY ALL),
+     filled AS (
+       SELECT day, vote_type_id, as_of, coalesce(n, 0) AS n
+       FROM (SELECT DISTINCT day, vote_type_id FROM counted) CROSS JOIN dates
+       LEFT JOIN counted USING (day, vote_type_id, as_of))
+SELECT * FROM (
+  SELECT *, n - coalesce(lag(n) OVER (PARTITION BY day, vote_type_id ORDER BY as_of), 0) AS change FROM filled)
+WHERE change <> 0
+"""
+
 LATE_VOTES_SQL = """
 SELECT vote_id, post_id, vote_type_id, creation_time, loaded_at,
        CAST(floor(date_diff('microsecond', creation_time, loaded_at) / 1000000) AS BIGINT) AS lag_seconds
