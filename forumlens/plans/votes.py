@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forumlens.operators import related
 from forumlens.operators import votes as ops
 from forumlens.session import read_table
 from forumlens.sources import tables
@@ -91,6 +92,11 @@ def user_favorite_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.user_favorite_counts(_current(spark, data_dir))
 
 
+def related_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten posts whose favourite votes come most from the same users, for every post."""
+    return related.related_posts(ops.votes_of_type(_current(spark, data_dir), ops.FAVORITE))
+
+
 def approx_voters_per_post(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.approx_voters_per_post(_votes(spark, data_dir))
 
@@ -258,6 +264,19 @@ SELECT user_id, count(*) AS favorites, count(DISTINCT post_id) AS posts
 FROM d WHERE vote_type_id = 5 AND user_id IS NOT NULL GROUP BY user_id
 """
 
+RELATED_POSTS_SQL = f"""
+WITH d AS ({_DEDUPED_SQL}),
+     f AS (SELECT DISTINCT post_id, user_id FROM d WHERE vote_type_id = 5 AND user_id IS NOT NULL),
+     s AS (SELECT post_id, count(*) AS users FROM f GROUP BY post_id),
+     c AS (SELECT a.post_id, b.post_id AS related_post_id, count(*) AS common_users
+           FROM f a JOIN f b ON a.user_id = b.user_id AND a.post_id <> b.post_id GROUP BY ALL),
+     r AS (SELECT c.*, common_users / (x.users + y.users - common_users) AS similarity
+           FROM c JOIN s x ON x.post_id = c.post_id JOIN s y ON y.post_id = c.related_post_id)
+SELECT post_id, row_number() OVER (PARTITION BY post_id ORDER BY similarity DESC, common_users DESC, related_post_id) AS rank,
+       related_post_id, common_users, similarity
+FROM r QUALIFY rank <= 10
+"""
+
 HEAVY_HITTER_POSTS_SQL = """
 SELECT post_id, count(*) AS n FROM votes GROUP BY post_id
 HAVING count(*) >= 0.01 * (SELECT count(*) FROM votes)
