@@ -3,7 +3,7 @@
 A string of ``length`` bytes is repeated when it starts at two places. Both
 places choose the same anchor inside it, the half-length substring with the
 smallest hash, so only text around anchors that occur again has to be compared.
-That text is ordered with suffix arrays, one per group of anchors: suffixes
+Digests tell where all of it is the same; one copy of every other text is ordered with suffix arrays, one per group of anchors: suffixes
 smaller than their successor are sorted directly, all others are induced from
 them by scans over buckets. Neighbours with a long enough common prefix are
 repeated strings. An anchor with very many surroundings, such as a licence line,
@@ -27,6 +27,8 @@ from forumlens.session import read_table, stage
 _PORTION, _CHUNK = 1 << 21, 1 << 20
 #: Contexts of one anchor that a suffix array takes at most.
 _CROWD = 4096
+#: Bits by which a start is shifted to be mixed with the hash of its text.
+_SPOT = 37
 
 
 def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
@@ -119,18 +121,48 @@ def _anchor_hashes(length: int):
     return run
 
 
-def _contexts(length: int, seen):
+def _digest(context: bytes) -> int:
+    return int.from_bytes(hashlib.md5(context).digest()[:8], "little", signed=True)
+
+
+def _surroundings(length: int, seen):
+    """Where anchors that may occur again stand, with a digest of what surrounds them."""
+
     def run(batches):
         for batch in batches:
-            rows = []
+            columns = [[np.zeros(0, np.int64)] for _ in range(5)]
             for place, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 data = utf8(text.as_py())
                 raw = data.tobytes()
                 for hashes, first, count in _anchors(data, length):
                     again = np.flatnonzero(may_repeat(hashes, seen.value))
-                    for h, s, n in zip(hashes[again].view(np.int64).tolist(), first[again].tolist(), count[again].tolist(), strict=True):
+                    starts, sizes = first[again], count[again] + length - 1
+                    digests = [_digest(raw[s : s + n]) for s, n in zip(starts.tolist(), sizes.tolist(), strict=True)]
+                    found = hashes[again].view(np.int64), np.array(digests, np.int64), np.full(len(again), place), starts, sizes
+                    for column, values in zip(columns, found, strict=True):
+                        column.append(values)
+            types = [pa.int64()] * 3 + [pa.int32()] * 2
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(c)).cast(t) for c, t in zip(columns, types, strict=True)], ["anchor", "digest", "place", "start", "size"]
+            )
+
+    return run
+
+
+def _contexts(length: int, wanted):
+    """The text around the anchors whose ``_spot`` is ``wanted``."""
+
+    def run(batches):
+        for batch in batches:
+            rows = []
+            for place, text in zip(batch.column(0).to_numpy().view(np.uint64), batch.column(1), strict=True):
+                data = utf8(text.as_py())
+                raw = data.tobytes()
+                for hashes, first, count in _anchors(data, length):
+                    chosen = np.flatnonzero(may_repeat(place ^ (first.astype(np.uint64) << np.uint64(_SPOT)), wanted.value))
+                    for h, s, n in zip(hashes[chosen].view(np.int64).tolist(), first[chosen].tolist(), count[chosen].tolist(), strict=True):
                         context = raw[s : s + n + length - 1]
-                        rows.append((h, hashlib.md5(context).digest(), context, place, s))
+                        rows.append((h, _digest(context), context))
                     if len(rows) > 20_000:
                         yield _context_rows(rows)
                         rows = []
@@ -139,10 +171,15 @@ def _contexts(length: int, seen):
     return run
 
 
+def _spot():
+    """Tells the starts in all texts apart by the upper bits, which the filter reads."""
+    return F.col("place").bitwiseXOR(F.shiftleft(F.col("start").cast("bigint"), _SPOT))
+
+
 def _context_rows(rows: list[tuple]) -> pa.RecordBatch:
-    types = [pa.int64(), pa.binary(), pa.binary(), pa.int64(), pa.int64()]
-    columns = list(zip(*rows, strict=True)) or [[]] * 5
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["anchor", "digest", "context", "place", "start"])
+    types = [pa.int64(), pa.int64(), pa.binary()]
+    columns = list(zip(*rows, strict=True)) or [[]] * 3
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["anchor", "digest", "context"])
 
 
 def _repeated_starts(contexts: list[bytes], places: np.ndarray, length: int) -> list[np.ndarray]:
@@ -176,7 +213,7 @@ def _verdicts(length: int):
                 breaks = np.flatnonzero(np.diff(starts) > 1)
                 for column, value in zip(out, (anchor, digest, starts[np.append(0, breaks + 1)].tolist(), (starts[np.append(breaks, len(starts) - 1)] + length).tolist()), strict=True):
                     column.append(value)
-        types = [pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+        types = [pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int32())]
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(out, types, strict=True)], ["anchor", "digest", "first", "last"])
 
     def run(batches):
@@ -202,7 +239,7 @@ def _counted_strings(distinct: DataFrame, length: int) -> DataFrame:
     ).select("anchor", "digest", "places", "start", F.unhex(F.md5(F.substring("context", F.col("start") + 1, F.lit(length)))).alias("string"))
     repeated = strings.groupBy("string").agg(F.sum("places").alias("n")).where("n > 1").select("string")
     starts = strings.join(repeated, "string", "left_semi").groupBy("anchor", "digest").agg(
-        F.sort_array(F.collect_list(F.col("start").cast("bigint"))).alias("starts")
+        F.sort_array(F.collect_list("start")).alias("starts")
     )
     # Runs of starts are one span each.
     return starts.select(
@@ -248,27 +285,39 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, crowd: int = _CROW
     placed = docs.withColumn("place", F.xxhash64("doc_id", "text"))
     texts = placed.select("place", "text").where(F.octet_length("text") >= length)
     seen = repeated_values(texts.select("text").mapInArrow(_anchor_hashes(length), "hash bigint, n bigint"))
-    contexts = stage(
-        texts.mapInArrow(_contexts(length, seen), "anchor bigint, digest binary, context binary, place bigint, start bigint"),
+    found = stage(
+        texts.mapInArrow(_surroundings(length, seen), "anchor bigint, digest bigint, place bigint, start int, size int"), "repeated-anchors"
+    )
+    groups = found.groupBy("anchor", "digest").agg(
+        F.count("*").alias("places"), F.max("size").alias("size"), F.min("place").alias("place"), F.min_by("start", "place").alias("start")
+    )
+    groups = stage(groups, "anchor-surroundings")
+    groups = stage(groups.join(groups.groupBy("anchor").agg(F.count("*").alias("kinds")), "anchor").where("kinds > 1 or places > 1"), "anchor-surroundings")
+    # Where an anchor always has the same surroundings, all of them are repeated. Only others are compared,
+    # and for that one copy of each text is enough.
+    alike = groups.where("kinds = 1").select("anchor", "digest", F.array(F.lit(0)).alias("first"), F.array("size").alias("last"))
+    unlike = groups.where("kinds > 1")
+    wanted = repeated_values(unlike.select(_spot().alias("hash"), F.lit(2).alias("n")))
+    copies = texts.mapInArrow(_contexts(length, wanted), "anchor bigint, digest bigint, context binary")
+    distinct = stage(
+        unlike.select("anchor", "digest", "places", "kinds").join(copies, ["anchor", "digest"]).groupBy("anchor", "digest").agg(
+            F.min("context").alias("context"), F.max("places").alias("places"), F.max("kinds").alias("kinds")
+        ),
         "repeated-contexts",
     )
-    # Each of these anchors takes more than ``crowd`` rows of contexts, so they are few.
-    surroundings = contexts.select("anchor", "digest").distinct().groupBy("anchor").count()
-    crowded = F.broadcast(stage(surroundings.where(F.col("count") > crowd).select("anchor"), "crowded-anchors"))
-
-    def distinct(kind: str) -> DataFrame:
-        chosen = contexts.join(crowded, "anchor", kind)
-        return chosen.groupBy("anchor", "digest").agg(F.min("context").alias("context"), F.count("*").alias("places"))
-
-    verdicts = distinct("left_anti").repartition("anchor").sortWithinPartitions("anchor").select("anchor", "digest", "context", "places").mapInArrow(
-        _verdicts(length), "anchor bigint, digest binary, first array<bigint>, last array<bigint>"
-    ).union(_counted_strings(distinct("left_semi"), length))
+    compared = distinct.where(F.col("kinds") <= crowd).repartition("anchor").sortWithinPartitions("anchor").select("anchor", "digest", "context", "places").mapInArrow(
+        _verdicts(length), "anchor bigint, digest bigint, first array<int>, last array<int>"
+    )
+    verdicts = alike.union(compared).union(_counted_strings(distinct.where(F.col("kinds") > crowd), length))
     spans = (
-        contexts.select("anchor", "digest", "place", "start")
+        found.select("anchor", "digest", "place", "start")
         .join(verdicts, ["anchor", "digest"])
-        .select("place", F.transform("first", lambda x: x + F.col("start")).alias("first"), F.transform("last", lambda x: x + F.col("start")).alias("last"))
+        .select("place", "start", F.inline(F.arrays_zip("first", "last")))
+        .select("place", (F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last")).alias("last"))
+        # Nothing is saved by gathering the few spans of a text that one task holds before they are shuffled.
+        .repartition("place")
         .groupBy("place")
-        .agg(F.flatten(F.collect_list("first")).alias("first"), F.flatten(F.collect_list("last")).alias("last"))
+        .agg(F.collect_list("first").alias("first"), F.collect_list("last").alias("last"))
     )
     return placed.join(spans, "place", "left").select("doc_id", "text", "first", "last").mapInArrow(
         _without_spans, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"

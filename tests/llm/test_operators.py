@@ -4,6 +4,7 @@ import itertools
 import random
 import re
 from collections import Counter
+from glob import glob
 
 import numpy as np
 import pytest
@@ -20,6 +21,7 @@ from forumlens.llm.tokens import decode_documents, default_tokenizer, encode_doc
 from forumlens.llm.tool_calls import link_tool_calls
 from forumlens.llm.top_scores import top_scores
 from forumlens.llm.toxicity import score_toxicity, train_network
+from forumlens.session import checkpoint_root
 
 WORDS = ["".join(p) for p in itertools.product("bdkmst", "aeiou", "lnr", "ae")]
 # A column with a name that the operators use themselves, and one they do not know.
@@ -121,6 +123,18 @@ def test_repeated_bytes_around_crowded_anchors(spark):
         assert bytes(r.kept).decode() == "".join(c for j, c in enumerate(t) if j not in gone)
 
 
+def test_repeated_bytes_keep_one_copy_of_texts_to_compare(spark):
+    shared = prose(7, 200)
+    texts = [shared] * 30 + [prose(8 + i, 40) + shared[:400] + prose(90 + i, 40) for i in range(3)]
+    staged = f"{checkpoint_root(spark).removeprefix('file:')}/repeated-contexts/*"
+    before = set(glob(staged))
+    rows = remove_repeated_bytes(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    assert all(r.n_removed == r.n_bytes for r in rows if r.doc_id < 30)
+    assert all(400 <= r.n_removed < 410 for r in rows if r.doc_id >= 30)
+    # The copies have some ten anchors each; only texts around the ends of the shared part differ.
+    assert sum(spark.read.parquet(path).count() for path in set(glob(staged)) - before) < 30
+
+
 def test_near_duplicates(docs, empty):
     sets = {}
     for i, t in enumerate(odd_texts()):
