@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forumlens.operators.relational import count_by_key, distinct_count_sketch, sorted_lists, top_one
+from forumlens.session import dealt_out
 
 FAVORITE = 5
 UP, DOWN = 2, 3
@@ -32,9 +33,13 @@ def count_above(counts: DataFrame, more_than: int, col: str = "n") -> DataFrame:
 def dedupe_votes(votes: DataFrame) -> DataFrame:
     """One current row per vote_id: the greatest loaded_at, then the greatest
     vote_type_id, then the greatest post_id (a correction beats the original;
-    exact re-deliveries collapse)."""
+    exact re-deliveries collapse).
+
+    Taking the greatest row sorts by vote_id. So votes are dealt out by it first,
+    into more parts the more votes there are, and a task only ever sorts one part.
+    """
     order = ["loaded_at", "vote_type_id", "post_id", "user_id", "bounty_amount", "creation_time"]
-    best = votes.groupBy("vote_id").agg(F.max(F.struct(*order)).alias("v"))
+    best = dealt_out(votes.select(VOTE_COLUMNS), votes.count(), "vote_id").groupBy("vote_id").agg(F.max(F.struct(*order)).alias("v"))
     return best.select("vote_id", *[F.col(f"v.{c}").alias(c) for c in VOTE_COLUMNS[1:]])
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from forumlens.operators import related
 from forumlens.operators import votes as ops
-from forumlens.session import read_table
+from forumlens.session import SORTED_ROWS, dealt_out, read_table
 from forumlens.sources import tables
 from forumlens.sources import votes as vote_lines
 
@@ -120,9 +120,14 @@ def new_votes(lines: DataFrame, known_ids: DataFrame) -> DataFrame:
     semi-join (the batch side is small and adaptive execution broadcasts it
     when its measured size allows), and the batch is then anti-joined with
     that small set, so the full history is scanned once, one column wide.
+    A batch too large for that makes the join sort the history, in parts of
+    limited size.
     """
     candidates = vote_lines.first_valid_votes(lines)
-    seen = known_ids.select("vote_id").join(candidates.select("vote_id"), "vote_id", "left_semi").distinct()
+    known = known_ids.select("vote_id")
+    if lines.count() > SORTED_ROWS:
+        known = dealt_out(known, known.count(), "vote_id")
+    seen = known.join(candidates.select("vote_id"), "vote_id", "left_semi").distinct()
     return candidates.join(seen, "vote_id", "left_anti")
 
 

@@ -93,10 +93,11 @@ def quarantine_comment_lines(lines: DataFrame) -> DataFrame:
 def latest_parsed(parsed: DataFrame) -> DataFrame:
     """One decoded comment per valid Id (with its line_no), from its line with the greatest line_no.
 
-    ``max(struct(line_no, ...))`` is a partial aggregate: a re-exported Id
-    costs one candidate per map task in the shuffle.
+    Comments are dealt out by Id before the greatest line is taken, which sorts
+    them: a task then sorts one part of the Ids, not all of a large export file.
     """
-    best = parsed.where(F.col("reason").isNull()).groupBy("Id").agg(F.max(F.struct("line_no", *COMMENT_ATTRIBUTES[1:])).alias("c"))
+    valid = parsed.where(F.col("reason").isNull()).select("Id", "line_no", *COMMENT_ATTRIBUTES[1:])
+    best = valid.repartition("Id").groupBy("Id").agg(F.max(F.struct("line_no", *COMMENT_ATTRIBUTES[1:])).alias("c"))
     return best.select("Id", *[F.col(f"c.{a}").alias(a) for a in ["line_no", *COMMENT_ATTRIBUTES[1:]]])
 
 

@@ -15,6 +15,7 @@ from forumlens.functions.parse import (
     int64_or_null,
     iso_millis_or_null,
 )
+from forumlens.session import dealt_out
 
 VOTE_HEADER = "Id,PostId,VoteTypeId,UserId,CreationTime"
 
@@ -79,11 +80,12 @@ def quarantine_reasons(lines: DataFrame) -> DataFrame:
 def first_valid_votes(lines: DataFrame) -> DataFrame:
     """One row per valid vote Id, from its valid line with the smallest line_no.
 
-    ``min(struct(line_no, ...))`` is a partial aggregate, so a re-sent Id costs
-    one candidate per map task in the shuffle.
+    Votes are dealt out by Id before the smallest line is taken, which sorts them.
+    There are more parts the more lines there are, and a task sorts one of them.
     """
-    valid = parse_vote_lines(lines).where(F.col("kind") == "valid")
-    first = valid.groupBy("vote_id").agg(
+    columns = ["vote_id", "line_no", "post_id", "vote_type_id", "user_id", "creation_time"]
+    valid = parse_vote_lines(lines).where(F.col("kind") == "valid").select(columns)
+    first = dealt_out(valid, lines.count(), "vote_id").groupBy("vote_id").agg(
         F.min(F.struct("line_no", "post_id", "vote_type_id", "user_id", "creation_time")).alias("v")
     )
     return first.select("vote_id", "v.post_id", "v.vote_type_id", "v.user_id", "v.creation_time")

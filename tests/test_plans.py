@@ -1,6 +1,10 @@
 import pytest
 
+from forumlens import session
+from forumlens.operators import votes as vote_ops
 from forumlens.plans import activity, comments, graph, roads, votes, words
+from forumlens.sources.comments import latest_comments
+from forumlens.sources.votes import first_valid_votes
 
 SINGLE_PASS = [
     words.avg_word_length_ascii, words.avg_word_length_unicode, words.word_length_histogram,
@@ -50,3 +54,17 @@ def test_results_do_not_depend_on_partition_count(spark, data_root, job):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert one == many
+
+
+@pytest.mark.parametrize("latest, table", [(vote_ops.dedupe_votes, "votes"), (first_valid_votes, "vote_lines"), (latest_comments, "comment_dump")])
+def test_files_are_not_sorted_whole(spark, data_root, latest, table):
+    plan = _plan(latest(spark.read.parquet(f"{data_root}/sf0.001/{table}.parquet")))
+    above, below = plan.split("Exchange", 1)
+    assert "Sort" in above and "Sort" not in below
+
+
+@pytest.mark.parametrize("latest, table", [(vote_ops.dedupe_votes, "votes"), (first_valid_votes, "vote_lines")])
+def test_parts_to_sort_grow_in_number(spark, data_root, monkeypatch, latest, table):
+    rows = spark.read.parquet(f"{data_root}/sf0.001/{table}.parquet")
+    monkeypatch.setattr(session, "SORTED_ROWS", 40)
+    assert f", {rows.count() // 40 + 1}), REPARTITION" in _plan(latest(rows))
