@@ -1,14 +1,12 @@
-"""Byte-level BPE over a table of distinct words, and decoding over a table of pieces.
+"""Byte-level BPE over a table of frequent words, and decoding over a table of pieces.
 
-BPE never merges across words, so each distinct word of the corpus is encoded
-once and its ids are joined back to every place where it occurs. Frequent words
-are looked up where the text is read; the others, which by construction are
-rare, travel through a join. Only positions and ids are shuffled.
+BPE never merges across words, so the frequent words of the corpus are encoded
+once and looked up where the text is read. The others, which by construction
+are rare, are encoded where they stand. Texts are never shuffled.
 """
 
 from __future__ import annotations
 
-import hashlib
 import os
 import re
 import unicodedata
@@ -18,7 +16,6 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -30,8 +27,6 @@ from forumlens.session import read_table, stage
 FREQUENT_WORDS = 1 << 20
 #: Entries a task gathers before it merges them; it passes them on once half as many distinct words remain.
 HELD_WORDS = 800_000
-#: Marks a word that is not among them.
-_RARE = (1 << 24) - 1
 _WHITE_SPACE = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 _SPACE, _LETTER, _NUMBER, _OTHER = range(4)
 
@@ -158,13 +153,15 @@ def _word_counts(found: list[tuple]) -> tuple:
 
 
 def _word_rows(found: tuple, rows: int = 50_000):
-    hashes, counts, words = found
+    """The words that were met more than once; a lookup would not pay for the others."""
+    again = found[1] > 1
+    hashes, counts, words = found[0][again], found[1][again], found[2].filter(pa.array(again))
     batch = pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), words, pa.array(counts)], ["hash", "word", "n"])
     for at in range(0, len(hashes), rows):
         yield batch.slice(at, rows)
 
 
-def _distinct_words(splitter):
+def _repeated_words(splitter):
     def run(batches):
         found, held = [], 0
         for batch in batches:
@@ -188,22 +185,21 @@ def _distinct_words(splitter):
     return run
 
 
-def _encode_words(definition: str):
+def _encoded(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
+    """The ids of each word as little-endian unsigned 32-bit integers."""
+    out = []
+    for at in range(0, len(words), 1000):
+        encoded = tokenizer.encode_batch_fast(words[at : at + 1000], add_special_tokens=False)
+        out += [np.array(e.ids, "<u4").tobytes() for e in encoded]
+    return out
+
+
+def _encode_words(definition):
     def run(batches):
-        tokenizer = _load(definition)
-        seen: set[int] = set()
+        tokenizer = _load(definition.value)
         for batch in batches:
-            hashes = batch.column(0).to_pylist()
-            seen_before = len(seen)
-            seen.update(hashes)
-            if len(seen) - seen_before != len(hashes):
-                raise ValueError("two words of the corpus have the same 64-bit hash")
-            words = [w.as_py().decode() for w in batch.column(1)]
-            ids = []
-            for at in range(0, len(words), 1000):
-                encoded = tokenizer.encode_batch_fast(words[at : at + 1000], add_special_tokens=False)
-                ids += [np.array(e.ids, np.uint32).tobytes() for e in encoded]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(ids, pa.binary())], ["hash", "n", "ids"])
+            ids = _encoded(tokenizer, [w.as_py().decode() for w in batch.column(1)])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ids, pa.binary())], ["hash", "word", "ids"])
 
     return run
 
@@ -217,100 +213,71 @@ def _load(tokenizer: str) -> Tokenizer:
     return out
 
 
-def _flat(binaries: pa.Array, kind) -> tuple[np.ndarray, np.ndarray]:
-    """All values of a binary column in a row, and how many each entry has."""
-    values = [x or b"" for x in binaries.to_pylist()]
-    size = np.dtype(kind).itemsize
-    return np.frombuffer(b"".join(values), kind), np.fromiter(map(len, values), np.int64, len(values)) // size
+def _flat(binaries: list[bytes], kind) -> tuple[np.ndarray, np.ndarray]:
+    """All values of ``binaries`` in a row, and where each entry starts and the last one ends."""
+    sizes = np.fromiter(map(len, binaries), np.int64, len(binaries)) // np.dtype(kind).itemsize
+    return np.frombuffer(b"".join(binaries), kind), np.append(0, np.cumsum(sizes))
 
 
-def _word_numbers(splitter, frequent, rare_words: bool):
-    """Texts as numbers of frequent words or, with ``rare_words``, the other words and their places."""
+class FrequentWords:
+    """Words with their ids, found by hash and compared letter by letter."""
 
-    def run(batches):
-        keys, numbers = frequent.value[:2]
-        packer = zstandard.ZstdCompressor(level=1)
-        for batch in _slices(batches, 1):
-            digests, packed, places, hashes = [], [], [], []
-            for texts in _portions(batch.column(1)):
-                data, start, end, sizes = splitter.value.split(texts)
-                words = span_hashes(data, start, end)
-                at = np.minimum(np.searchsorted(keys, words), max(0, len(keys) - 1))
-                known = keys[at] == words if len(keys) else np.zeros(len(words), bool)
-                own = [hashlib.md5(t.encode()).digest() for t in texts]
-                firsts = np.cumsum(sizes) - sizes
-                if rare_words:
-                    rare = np.flatnonzero(~known)
-                    text = np.searchsorted(firsts + sizes, rare, "right")
-                    digests += [own[k] for k in text.tolist()]
-                    places.append(rare - firsts[text])
-                    hashes.append(words[rare])
-                else:
-                    number = np.where(known, numbers[at] if len(keys) else 0, _RARE).astype("<u4").view(np.uint8).reshape(-1, 4)
-                    digests += own
-                    packed += [packer.compress(number[a : a + n, :3].T.tobytes()) for a, n in zip(firsts.tolist(), sizes.tolist(), strict=True)]
-            if rare_words:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(digests, pa.binary()), pa.array(np.concatenate([np.zeros(0, np.int64), *places])),
-                     pa.array(np.concatenate([np.zeros(0, np.uint64), *hashes]).view(np.int64))],
-                    ["text_digest", "place", "hash"],
-                )
-            else:
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(digests, pa.binary()), pa.array(packed, pa.binary())], ["doc_id", "text_digest", "words"]
-                )
+    def __init__(self, hashes: np.ndarray, words: list[bytes], ids: list[bytes]):
+        order = np.argsort(hashes)
+        self.hashes = hashes[order]
+        self.letters, self.letters_at = _flat([words[k] for k in order], np.uint8)
+        self.ids, self.ids_at = _flat([ids[k] for k in order], "<u4")
 
-    return run
+    def find(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """The number of each word ``data[start:end]``, or -1."""
+        if not len(self.hashes):
+            return np.full(len(start), -1)
+        hashes, size = span_hashes(data, start, end), end - start
+        number = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        same = (self.hashes[number] == hashes) & (self.letters_at[number + 1] - self.letters_at[number] == size)
+        at = np.flatnonzero(same)
+        unlike = data[ragged_index(start[at], size[at])] != self.letters[ragged_index(self.letters_at[number[at]], size[at])]
+        same[np.repeat(at, size[at])[unlike]] = False
+        return np.where(same, number, -1)
 
 
-def _join_ids(frequent):
+def _token_ids(splitter, frequent, definition):
     def run(batches):
-        _, _, ids, starts, lengths = frequent.value
-        unpacker = zstandard.ZstdDecompressor()
+        tokenizer, table = _load(definition.value), frequent.value
         for batch in _slices(batches, 1):
             out = []
-            for packed, rare in zip(batch.column(1), batch.column(2), strict=True):
-                planes = np.frombuffer(unpacker.decompress(packed.as_py()), np.uint8).reshape(3, -1)
-                number = planes[0] + (planes[1].astype(np.int64) << 8) + (planes[2].astype(np.int64) << 16)
-                missing = number == _RARE
-                number[missing] = 0
-                length = lengths[number]
-                if missing.any():
-                    own, length[missing] = _flat(rare.values, "<u4")
-                    text = np.empty(int(length.sum()), "<u4")
-                    other = np.repeat(missing, length)
-                    text[other] = own
-                    text[~other] = ids[ragged_index(starts[number[~missing]], length[~missing])]
-                else:
-                    text = ids[ragged_index(starts[number], length)]
-                out.append(text.tobytes())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, pa.large_binary()).cast(pa.binary())], ["doc_id", "token_ids"])
+            for texts in _portions(batch.column(1)):
+                data, start, end, sizes = splitter.value.split(texts)
+                number = table.find(data, start, end)
+                known = number >= 0
+                letters = data.tobytes()
+                rare = [letters[a:b].decode() for a, b in zip(start[~known].tolist(), end[~known].tolist(), strict=True)]
+                own, own_at = _flat(_encoded(tokenizer, rare), "<u4")
+                length = np.empty(len(number), np.int64)
+                length[known] = table.ids_at[number[known] + 1] - table.ids_at[number[known]]
+                length[~known] = np.diff(own_at)
+                ids = np.empty(int(length.sum()), "<u4")
+                looked_up = np.repeat(known, length)
+                ids[looked_up] = table.ids[ragged_index(table.ids_at[number[known]], length[known])]
+                ids[~looked_up] = own
+                ends = np.append(0, np.cumsum(length))[np.append(0, np.cumsum(sizes))]
+                out += [ids[a:b].tobytes() for a, b in pairwise(ends.tolist())]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, pa.binary())], ["doc_id", "token_ids"])
 
     return run
 
 
-def _frequent_table(words: DataFrame, most: int):
-    """Arrays of the ``most`` most frequent words at most: sorted hashes, numbers, ids, starts, lengths."""
+def _frequent_words(words: DataFrame, most: int, definition) -> FrequentWords:
+    """The ``most`` most frequent of ``words (hash, word, n)`` at most, encoded."""
     above, total = None, 0
     for row in words.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n")).limit(most + 1).collect():
         total += row["words"]
         if total > most:
             break
         above = row["n"]
-    table = words.where(F.col("n") >= above if above is not None else F.lit(False)).select("hash", "n", "ids").toArrow().combine_chunks()
-    columns = [c.chunk(0) if c.num_chunks else pa.array([], c.type) for c in table.columns]
-    hashes, count = (np.asarray(c).astype(np.int64) for c in columns[:2])
-    ids, lengths = _flat(columns[2], "<u4")
-    number = np.empty(len(hashes), np.int64)
-    rank = np.argsort(-count, kind="stable")
-    number[rank] = np.arange(len(rank))
-    starts = np.cumsum(lengths) - lengths
-    order = np.argsort(hashes.view(np.uint64))
-    if not len(rank):
-        starts, lengths = np.zeros(1, np.int64), np.zeros(1, np.int64)
-    else:
-        starts, lengths = starts[rank], lengths[rank]
-    return hashes.view(np.uint64)[order], number[order].astype(np.int32), ids, starts.astype(np.int32), lengths.astype(np.int32)
+    chosen = words.where(F.col("n") >= above if above is not None else F.lit(False)).select("hash", "word")
+    table = chosen.mapInArrow(_encode_words(definition), "hash bigint, word binary, ids binary").toArrow()
+    return FrequentWords(table.column(0).to_numpy().view(np.uint64), table.column(1).to_pylist(), table.column(2).to_pylist())
 
 
 def encode_documents(docs: DataFrame, tokenizer_file: str, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
@@ -330,27 +297,17 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, frequent_words: int =
     special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
     send = spark.sparkContext.broadcast
     splitter = send(WordSplitter(character_classes(tokenizer), special))
+    definition = send(definition)
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     words = stage(
         docs.select("text")
-        .mapInArrow(_distinct_words(splitter), "hash bigint, word binary, n bigint")
-        .repartition("hash")
+        .mapInArrow(_repeated_words(splitter), "hash bigint, word binary, n bigint")
         .groupBy("hash", "word")
-        .agg(F.sum("n").alias("n"))
-        .mapInArrow(_encode_words(definition), "hash bigint, n bigint, ids binary"),
+        .agg(F.sum("n").alias("n")),
         "token-words",
     )
-    frequent = send(_frequent_table(words, frequent_words))
-    rare = (
-        docs.mapInArrow(_word_numbers(splitter, frequent, True), "text_digest binary, place bigint, hash bigint")
-        .join(words.select("hash", "ids"), "hash")
-        .groupBy("text_digest")
-        .agg(F.sort_array(F.collect_set(F.struct("place", "ids"))).alias("rare"))
-        .select("text_digest", F.col("rare.ids").alias("rare"))
-    )
-    numbers = docs.mapInArrow(_word_numbers(splitter, frequent, False), "doc_id bigint, text_digest binary, words binary")
-    encoded = numbers.join(rare, "text_digest", "left").select("doc_id", "words", "rare")
-    return encoded.mapInArrow(_join_ids(frequent), "doc_id bigint, token_ids binary").select(
+    frequent = send(_frequent_words(words, frequent_words, definition))
+    return docs.mapInArrow(_token_ids(splitter, frequent, definition), "doc_id bigint, token_ids binary").select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"), "token_ids"
     )
 

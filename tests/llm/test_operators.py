@@ -87,6 +87,21 @@ def test_tokens_equal_the_library_and_decode_to_the_text(docs, empty):
     assert encode_documents(empty, default_tokenizer()).count() == 0
 
 
+def test_texts_are_not_shuffled_to_encode_them(docs):
+    plan = encode_documents(docs, default_tokenizer(), 5)._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan and "Exchange" not in plan
+
+
+def test_words_with_equal_hashes_keep_their_own_tokens(spark):
+    # Made-up words: a Thue-Morse word and its mirror have the same polynomial hash modulo 2^64.
+    word = "".join("ab"[k.bit_count() % 2] for k in range(2048))
+    texts = [word, word.translate({97: "b", 98: "a"})] * 2
+    tokenizer = Tokenizer.from_file(default_tokenizer())
+    encoded = encode_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").coalesce(1), default_tokenizer())
+    for r in encoded.collect():
+        assert np.frombuffer(r.token_ids, "<u4").tolist() == tokenizer.encode(texts[r.doc_id], add_special_tokens=False).ids
+
+
 def test_suffix_array():
     rng = random.Random(7)
     for _ in range(200):
