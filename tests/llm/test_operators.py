@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from forumlens.llm.line_chunks import remove_repeated_chunks
 from forumlens.llm.near_duplicates import near_duplicate_components
-from forumlens.llm.passages import shared_passages
+from forumlens.llm.passages import _distinct_windows, shared_passages
 from forumlens.llm.quality_rules import judge_quality
 from forumlens.llm.repeated_bytes import remove_repeated_bytes, suffix_array
 from forumlens.llm.source_mixing import mix_sources
@@ -194,6 +194,15 @@ def test_edited_copies_of_a_passage_are_one_class(spark):
     assert classes.count(0) >= 29
 
 
+def test_windows_that_say_the_same_are_kept_once(spark):
+    # Keys 0-49 lie at equal distances in documents 1 and 2, keys 50-59 elsewhere; key 60 repeats within one document.
+    rows = [(k, d, k + 100 * d + (7 if k >= 50 and d == 2 else 0), 500) for k in range(60) for d in (1, 2)]
+    rows += [(60, 3, 5, 500), (60, 3, 90, 500)]
+    members = spark.createDataFrame(rows, "key bigint, id bigint, place bigint, size bigint")
+    got = {(r.key, r.id, r.place) for r in _distinct_windows(members).collect()}
+    assert got == {(0, 1, 100), (0, 2, 200), (50, 1, 150), (50, 2, 257)}
+
+
 def test_repeated_line_chunks_lose_all_but_the_first_copy(spark, docs, empty):
     got = {r.doc_id: r for r in remove_repeated_chunks(docs).collect()}
     texts = odd_texts()
